@@ -17,7 +17,7 @@ def strict_day(text: Column) -> Column:
     No trimming: padded, blank and other layouts are NULL, and so is an impossible day such as
     2024-02-31.
     """
-    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def months_back(as_of: dt.date, n: int) -> dt.date:

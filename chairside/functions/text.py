@@ -68,7 +68,7 @@ def arabic_digits(c: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A text read as a whole number the way Python's ``int(str)`` reads it, else NULL."""
     t = latin_digits(ustrip(text))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def lookup(c: Column, mapping: dict[str, str], otherwise: Column | None = None) -> Column:
@@ -107,8 +107,8 @@ def age_text(dob: Column, year: int) -> Column:
 def lenient_int(text: Column) -> Column:
     """A text read as an integer, decimals truncated toward zero, anything else 0."""
     t = latin_digits(ustrip(text))
-    as_int = F.when(t.rlike(r"^[+-]?[0-9]+$"), F.try_cast(t, "bigint"))
-    as_dec = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.try_cast(t, "double").cast("bigint"))
+    as_int = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    as_dec = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double").cast("bigint"))
     return F.coalesce(as_int, as_dec, F.lit(0).cast("bigint"))
 
 
