@@ -16,16 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def block_summaries(df: DataFrame, key: str, split: str, order: Sequence[Column], value: str) -> DataFrame:
+    """Per (``key``, ``split``) block: ``_bsum``, in-block running peak ``_bpeak`` and ``_brows``."""
+    in_block = Window.partitionBy(key, split).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (df.withColumn("_run", F.sum(value).over(in_block))
+            .groupBy(key, split)
+            .agg(F.sum(value).alias("_bsum"), F.max("_run").alias("_bpeak"), F.count(F.lit(1)).alias("_brows")))
+
+
+def combine_blocks(blocks: DataFrame, key: str, split: str) -> DataFrame:
+    """Per ``key``: ``total``, ``peak`` and ``rows`` from its block summaries in ``split`` order."""
+    earlier = Window.partitionBy(key).orderBy(F.col(split).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)))
+    return blocks.groupBy(key).agg(F.sum("_bsum").alias("total"), F.max(F.col("_before") + F.col("_bpeak")).alias("peak"),
+                                   F.sum("_brows").alias("rows"))
+
+
 def running_peak(df: DataFrame, key: str, split: str, order: Sequence[Column], value: str) -> DataFrame:
     """Per ``key``: ``total`` of ``value``, ``peak`` running total, and ``rows``.
 
     Rows are taken in the order (``split``, *``order``); ``split`` must be a column of ``df``.
     """
-    in_block = Window.partitionBy(key, split).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    blocks = (df.withColumn("_run", F.sum(value).over(in_block))
-              .groupBy(key, split)
-              .agg(F.sum(value).alias("_bsum"), F.max("_run").alias("_bpeak"), F.count(F.lit(1)).alias("_brows")))
-    earlier = Window.partitionBy(key).orderBy(F.col(split).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0.0)))
-    return blocks.groupBy(key).agg(F.sum("_bsum").alias("total"), F.max(F.col("_before") + F.col("_bpeak")).alias("peak"),
-                                   F.sum("_brows").alias("rows"))
+    return combine_blocks(block_summaries(df, key, split, order, value), key, split)

@@ -75,3 +75,24 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def read_partitioned(spark: SparkSession, path: str):
+    """Read a Parquet table partitioned into many folders.
+
+    Spark lists more than a few dozen partition folders with a distributed listing job, one task
+    per folder; that pays off on a cluster over object storage, but in local mode the listing
+    is done in the driver instead. Listing happens when the DataFrame is created.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    if not spark.sparkContext.master.startswith("local"):
+        return spark.read.parquet(path)
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "100000")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -158,13 +158,25 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(df, spec)
 
 
+class Snapshot:
+    """A consistent set of tables: some given as DataFrames (new versions made by a job), the
+    rest read from ``data_dir``. Jobs accept it wherever they take a data folder."""
+
+    def __init__(self, data_dir: str, tables: dict[str, DataFrame]):
+        self.data_dir = data_dir
+        self.tables = dict(tables)
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, dir).payments``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: "str | Snapshot"):
         self.spark = spark
-        self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
+        if isinstance(data_dir, Snapshot):
+            self._cache.update(data_dir.tables)
+            data_dir = data_dir.data_dir
+        self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
@@ -172,3 +184,22 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = load(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of new files with its declared schema.
+
+    A table stored as a folder streams its files; a table stored as one file streams from its
+    parent folder filtered to that file name.
+    """
+    import os
+
+    spec = TABLES[table]
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(spec.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
