@@ -149,7 +149,7 @@ def keep_guest_details(appointments: DataFrame, people: DataFrame, detach: bool)
     name = F.when(F.trim(F.coalesce("guest_name", F.lit(""))) != "", F.col("guest_name")).otherwise(F.col("_name"))
     phone = F.when(F.trim(F.coalesce("guest_phone", F.lit(""))) != "", F.col("guest_phone")).otherwise(F.col("_phone"))
     cols = []
-    for c in _columns("appointments"):
+    for c in appointments.columns:
         if c == "guest_name":
             cols.append(F.when(hit, name).otherwise(F.col(c)).alias(c))
         elif c == "guest_phone":
@@ -196,7 +196,7 @@ def purge_patients(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, C
     pays = pays.join(removed_plans, pays.treatment_plan_id == removed_plans._plan, "left")
     unlinked = F.col("_plan").isNotNull()
     pays = pays.select(*[F.when(unlinked, F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c)
-                         if c == "treatment_plan_id" else F.col(c) for c in _columns("payments")],
+                         if c == "treatment_plan_id" else F.col(c) for c in tables["payments"].columns],
                        unlinked.alias("_changed"))
     out["payments"] = (pays, F.col("_changed"))
     people = purged.select(F.col("id").alias("_pid"), F.col("full_name").alias("_name"), F.col("phone").alias("_phone"))

@@ -117,7 +117,7 @@ def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, pati
     added = publish(new_payments(accepted, first_id), f"{out}/payments")
     append(added, posted_dir)
     updates = publish(plan_updates(accepted, plans), f"{out}/plan_updates")
-    cols = TABLES["treatment_plans"].schema.fieldNames()
+    cols = plans.columns
     u = updates.select(F.col("plan_id").alias("_id"), F.col("amount_paid").alias("_paid"), F.col("status").alias("_st"))
     snapshot = plans.join(u, plans.id == u._id, "left").select(
         *[F.coalesce("_paid", "amount_paid").alias(c) if c == "amount_paid"
