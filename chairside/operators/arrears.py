@@ -28,35 +28,26 @@ def collectable(plans: DataFrame) -> DataFrame:
 def overdue(plans: DataFrame, patients: DataFrame, as_of: dt.date, cycle_days: int = 30,
             grace_days: int = 20, min_amount: float = 0.5) -> DataFrame:
     """Overdue plans on ``as_of`` with amounts, lateness, next due date and severity."""
-    p = collectable(plans).select("id", "patient_id", "description", "total_cost", "initial_payment",
-                                  "installments_count", "amount_paid", "created_at")
-    people = patients.select(F.col("id").alias("_pid"), F.col("full_name").alias("patient_name"),
-                             F.col("phone").alias("patient_phone"))
     n = F.col("installments_count")
     created = F.to_date("created_at")
-    d = F.datediff(F.lit(as_of), F.col("created_date"))
+    d = F.datediff(F.lit(as_of), created)
     init = F.coalesce(F.col("initial_payment"), F.lit(0.0))
-    due = F.greatest(F.lit(0), F.least(n, F.floor((F.col("_d") - grace_days) / cycle_days).cast("int")))
-    k = F.greatest(F.col("overdue_months") + 1, F.ceil(F.col("_d") / cycle_days).cast("int"))
-    out = (p.join(people, p.patient_id == people._pid, "inner")
-           .withColumn("created_date", created)
-           .withColumn("_d", d)
-           .withColumn("monthly_inst", (F.col("total_cost") - init) / n)
-           .filter(F.col("monthly_inst") > 0)
-           .withColumn("overdue_months", due.cast("int"))
-           .filter(F.col("overdue_months") > 0)
-           .withColumn("expected_paid", init + F.col("overdue_months") * F.col("monthly_inst"))
-           .withColumn("overdue_amount", F.col("expected_paid") - F.col("amount_paid"))
-           .filter(F.col("overdue_amount") >= min_amount)
-           .withColumn("days_late", (F.col("_d") - cycle_days * F.col("overdue_months")).cast("int"))
-           .withColumn("_k", k)
-           .withColumn("next_due", F.when(F.col("_k") <= n + 1,
-                                          F.date_add(F.col("created_date"), F.col("_k") * cycle_days)))
-           .withColumn("remaining", F.col("total_cost") - F.col("amount_paid"))
-           .withColumn("severity", severity(F.col("days_late"))))
-    return out.select(F.col("id").alias("plan_id"), "patient_id", "patient_name", "patient_phone", "description",
-                      "total_cost", "amount_paid", "remaining", "expected_paid", "overdue_amount",
-                      "overdue_months", "days_late", "monthly_inst", "next_due", "created_date", "severity")
+    monthly = (F.col("total_cost") - init) / n
+    due = F.greatest(F.lit(0), F.least(n, F.floor((d - grace_days) / cycle_days).cast("int")))
+    expected = init + due * monthly
+    over = expected - F.col("amount_paid")
+    late = d - due * cycle_days
+    k = F.greatest(due + 1, F.ceil(d / cycle_days).cast("int"))
+    late_plans = collectable(plans).filter((monthly > 0) & (due > 0) & (over >= min_amount))
+    people = patients.select(F.col("id").alias("_pid"), F.col("full_name").alias("patient_name"),
+                             F.col("phone").alias("patient_phone"))
+    rows = late_plans.join(people, late_plans.patient_id == people._pid, "inner")
+    return rows.select(
+        F.col("id").alias("plan_id"), "patient_id", "patient_name", "patient_phone", "description", "total_cost",
+        "amount_paid", (F.col("total_cost") - F.col("amount_paid")).alias("remaining"), expected.alias("expected_paid"),
+        over.alias("overdue_amount"), due.cast("int").alias("overdue_months"), late.cast("int").alias("days_late"),
+        monthly.alias("monthly_inst"), F.when(k <= n + 1, F.date_add(created, k * cycle_days)).alias("next_due"),
+        created.alias("created_date"), severity(late).alias("severity"))
 
 
 def severity(days_late):

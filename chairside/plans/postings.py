@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions import text
-from chairside.operators.numbering import global_position
 from chairside.operators.running import running_peak
 from chairside.session import local_path, run_folder
 from chairside.sources.snapshots import append, publish
-from chairside.sources.tables import TABLES, Tables
+from chairside.sources.tables import Tables
 
 MONEY = "decimal(38,10)"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional fraction
@@ -68,15 +67,23 @@ def plan_updates(accepted: DataFrame, plans: DataFrame) -> DataFrame:
                        F.col("rows").cast("bigint").alias("posted_entries"))
 
 
-def new_payments(accepted: DataFrame, first_id: Column) -> DataFrame:
-    """Accepted entries as payment rows with fresh ids in submission order (after ``first_id``)."""
-    numbered = global_position(accepted, [F.col("submitted_at").asc(), F.col("entry_id").asc()], "_seq")
-    return numbered.select((first_id + F.col("_seq")).cast("bigint").alias("id"), "patient_id", "treatment_plan_id",
-                           F.col("amount").cast("double").alias("amount"), "payment_date",
+def new_payments(accepted: DataFrame, base_id: int) -> DataFrame:
+    """Accepted entries as payment rows. The id is ``base_id`` plus the entry id: unique because
+    entry ids are, and the same whenever the entry is posted again."""
+    return accepted.select((F.lit(base_id) + F.col("entry_id")).cast("bigint").alias("id"), "patient_id",
+                           "treatment_plan_id", F.col("amount").cast("double").alias("amount"), "payment_date",
                            F.coalesce("payment_method", F.lit("cash")).alias("payment_method"), "notes",
                            F.col("submitted_at").alias("created_at"), "entry_id")
 
 
+def payment_id_base(spark: SparkSession, payments: DataFrame, state_dir: str) -> int:
+    """Largest ledger payment id when postings into ``state_dir`` first ran, kept there."""
+    path = f"{state_dir}/id_base"
+    if not _exists(spark, path):
+        publish(payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")), path)
+    return spark.read.parquet(path).first()["base"]
+
+
 @dataclass
 class Posting:
     plans: DataFrame  # one row per touched plan: plan_id, amount_paid, status, posted_entries
@@ -107,15 +114,12 @@ def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, pati
         classified = classified.join(already.select(F.col("entry_id").alias("_done")),
                                      F.col("entry_id") == F.col("_done"), "left_anti")
     out = f"{state_dir}/runs/{run_id}"
-    rejects = publish(entry_rejects(classified), f"{out}/rejected")
+    classified = publish(classified, f"{out}/classified")
+    rejects = classified.filter(F.col("reason").isNotNull()).select("entry_id", "reason")
     accepted = classified.filter(F.col("reason").isNull())
-    # Ids continue after the largest id in the ledger and in earlier postings.
-    max_ids = [payments.agg(F.max("id").alias("m"))]
-    if already is not None:
-        max_ids.append(already.agg(F.max("id").alias("m")))
-    first_id = F.lit(max(r["m"] or 0 for df in max_ids for r in df.collect()))
-    added = publish(new_payments(accepted, first_id), f"{out}/payments")
-    append(added, posted_dir)
+    base = payment_id_base(spark, payments, state_dir)
+    append(new_payments(accepted, base).withColumn("run", F.lit(run_id)), posted_dir, ["run"])
+    added = spark.read.parquet(posted_dir).filter(F.col("run") == run_id).drop("run")
     updates = publish(plan_updates(accepted, plans), f"{out}/plan_updates")
     cols = plans.columns
     u = updates.select(F.col("plan_id").alias("_id"), F.col("amount_paid").alias("_paid"), F.col("status").alias("_st"))

@@ -147,14 +147,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     spec = TABLES[table]
     path = table_path(data_dir, table)
-    stored = spark.read.parquet(path).schema
-    declared_present = T.StructType([f for f in spec.schema.fields if f.name in stored.fieldNames()])
-    for f in declared_present.fields:
-        if stored[f.name].dataType != f.dataType:
+    df = spark.read.parquet(path)
+    stored = df.schema
+    for f in spec.schema.fields:
+        if f.name in stored.fieldNames() and stored[f.name].dataType != f.dataType:
             raise SchemaMismatch(
                 f"{table}.{f.name}: stored {stored[f.name].dataType.simpleString()}, "
                 f"declared {f.dataType.simpleString()}")
-    df = spark.read.schema(declared_present).parquet(path)
+    if stored.fieldNames() == spec.schema.fieldNames():
+        return df
     return conform(df, spec)
 
 

@@ -18,23 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.running import block_summaries, combine_blocks
-from chairside.plans.postings import MONEY, POST_PAYMENT_ENTRIES_SQL, _exists, classify_entries
+from chairside.plans.postings import (MONEY, POST_PAYMENT_ENTRIES_SQL, _exists, classify_entries, new_payments,
+                                      payment_id_base)
 from chairside.session import read_partitioned, run_folder
-from chairside.sources.snapshots import publish
 from chairside.sources.tables import TABLES, Tables, stream
 from chairside.streaming.common import by_day, not_yet_in, overwrite_batch
 
 PAYMENT_COLUMNS = TABLES["payments"].schema.fieldNames()
 
 
-def first_payment_id(spark: SparkSession, payments: DataFrame, state_dir: str) -> int:
-    """Largest payment id of the ledger when the stream first started, kept in ``state_dir``."""
-    path = f"{state_dir}/id_base"
-    if not _exists(spark, path):
-        publish(payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")), path)
-    return spark.read.parquet(path).first()["base"]
-
-
 def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFrame, base_id: int, state_dir: str,
                           available_now: bool = True):
     sink, quarantine, blocks = f"{state_dir}/payments", f"{state_dir}/rejected", f"{state_dir}/blocks"
@@ -46,10 +38,8 @@ def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFra
         by_day(rejected.select("entry_id", "reason", "submitted_at", "day")).write.mode("append").partitionBy("day").parquet(
             quarantine)
         accepted = not_yet_in(rows.filter(F.col("reason").isNull()), sink, "entry_id", "day")
-        new = accepted.select((F.lit(base_id) + F.col("entry_id")).alias("id"), "patient_id", "treatment_plan_id",
-                              F.col("amount").cast("double").alias("amount"), "payment_date",
-                              F.coalesce("payment_method", F.lit("cash")).alias("payment_method"), "notes",
-                              F.col("submitted_at").alias("created_at"), "entry_id", "submitted_at", "day")
+        new = new_payments(accepted, base_id).withColumn("submitted_at", F.col("created_at")).withColumn(
+            "day", F.to_date("created_at"))
         by_day(new).write.mode("append").partitionBy("day").parquet(sink)
         if not _exists(spark, sink):
             return
@@ -87,7 +77,7 @@ def stream_post_payments(spark: SparkSession, data_dir: str, state_dir: str | No
     """Run the posting stream over everything available and return the touched plans."""
     t = Tables(spark, data_dir)
     state = state_dir or run_folder(spark, "posting-stream")
-    base = first_payment_id(spark, t.payments, state)
+    base = payment_id_base(spark, t.payments, state)
     q = start_payment_posting(stream(spark, data_dir, "payment_entries", max_files_per_trigger), t.treatment_plans,
                               t.patients, base, state)
     q.awaitTermination()

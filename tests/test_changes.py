@@ -73,7 +73,7 @@ def test_posting_rejects_and_balances(spark, scratch):
     assert got == one_by_one([tuple(r) for r in plans.collect()], accepted)
     assert got[10][1] == "completed" and got[11] == (500.0, "completed", 2) and got[14][1] == "completed"
     ids = [r.id for r in result.payments.collect()]
-    assert len(ids) == len(set(ids)) == 10 and min(ids) == 501
+    assert len(ids) == len(set(ids)) == 10 and min(ids) > 500
 
 
 def test_posting_rerun_posts_nothing_twice(spark, scratch):

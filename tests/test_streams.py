@@ -70,7 +70,7 @@ def test_payment_stream_equals_batch_posting(spark, sf0001, scratch):
     plans, patients = load(spark, sf0001, "treatment_plans"), load(spark, sf0001, "patients")
     ledger = load(spark, sf0001, "payments")
     state = f"{scratch}/state"
-    base = payments.first_payment_id(spark, ledger, state)
+    base = postings.payment_id_base(spark, ledger, state)
 
     def run():
         source = stream(spark, src, "payment_entries", max_files_per_trigger=1)
