@@ -297,43 +297,61 @@ def create_plans(plans: DataFrame, payments: DataFrame, patients: DataFrame, bat
 # ----------------------------------------------------------------------------- appointments
 
 APPOINTMENT_OPS = ["insert", "update", "status", "soft_delete", "restore", "delete"]
+_VISIT_FIELDS = ["patient_id", "appointment_date", "appointment_time", "duration_minutes", "notes", "guest_name",
+                 "guest_phone"]
 
 
-def apply_appointment_changes(appointments: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
-    """Apply inserts, edits, status changes, soft deletes, restores and hard deletes.
+def _last(ops: list[str], value):
+    """Value carried by the latest change whose op is one of ``ops`` (per id, by changed_at)."""
+    hit = F.col("op").isin(*ops)
+    return F.max_by(F.when(hit, value), F.when(hit, F.col("changed_at")))
+
 
-    ``changes`` has op, id, changed_at and the appointment fields. Per id the changes apply in
-    ``changed_at`` order; only the last one matters for the fields it sets, and a hard delete
-    removes the row whatever came before. Inserts of an id that exists act as edits.
+def apply_appointment_changes(appointments: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """Apply inserts, edits, status changes, soft deletes, restores and hard deletes in order.
+
+    ``changes`` has op, id, changed_at and the appointment fields. Applying the changes of an id
+    one after another is the same as taking, for each group of fields, the value of the last
+    change that sets it: profile fields (insert, update), status (insert, update, status), the
+    deletion mark (insert, soft_delete, restore). A hard delete discards the row and every
+    earlier change; a later insert starts it again, and changes to a row that does not exist do
+    nothing. Per id this is a partial aggregation, so many changes to one id are not collected.
     """
-    fields = ["patient_id", "appointment_date", "appointment_time", "duration_minutes", "status", "notes",
-              "guest_name", "guest_phone"]
-    last = changes.groupBy(F.col("id").alias("_cid")).agg(
-        F.max_by(F.struct("op", *fields), F.struct("changed_at")).alias("_c"))
-    rows = appointments.join(last, appointments.id == last._cid, "full_outer")
-    op = F.col("_c.op")
-    existing = F.col("id").isNotNull()
+    deleted = changes.filter(F.col("op") == "delete").groupBy(F.col("id").alias("_did")).agg(
+        F.max("changed_at").alias("_del_at"))
+    after = changes.join(deleted, changes.id == deleted._did, "left").filter(
+        F.col("_del_at").isNull() | (F.col("changed_at") > F.col("_del_at")))
+    per_id = after.groupBy(F.col("id").alias("_cid")).agg(
+        F.max("_del_at").alias("_del_at"),
+        F.max(F.when(F.col("op") == "insert", F.col("changed_at"))).alias("_ins_at"),
+        _last(["insert", "update"], F.struct(*_VISIT_FIELDS)).alias("_profile"),
+        _last(["insert", "update", "status"], F.col("status")).alias("_status"),
+        _last(["insert", "soft_delete", "restore"], F.struct(
+            F.when(F.col("op") == "soft_delete", F.lit(1)).otherwise(F.lit(0)).alias("is_deleted"),
+            F.when(F.col("op") == "soft_delete", F.lit(now)).cast("timestamp_ntz").alias("deleted_at"))).alias("_mark"))
+    # Ids deleted in the batch without a later change still need their row removed.
+    per_id = per_id.unionByName(
+        deleted.join(per_id.select(F.col("_cid").alias("_k")), F.col("_did") == F.col("_k"), "left_anti").select(
+            F.col("_did").alias("_cid"), "_del_at"), allowMissingColumns=True)
+    rows = appointments.join(per_id, appointments.id == per_id._cid, "full_outer")
+    kept_before = F.col("id").isNotNull() & F.col("_del_at").isNull()
+    exists = kept_before | F.col("_ins_at").isNotNull()
+    base_ok = kept_before & F.col("_ins_at").isNull()
     out = []
     for c in _columns("appointments"):
-        stored = F.col(c)
         if c == "id":
             v = F.coalesce(F.col("id"), F.col("_cid"))
+        elif c in _VISIT_FIELDS:
+            v = F.when(F.col("_profile").isNotNull(), F.col(f"_profile.{c}")).otherwise(
+                F.when(base_ok, F.col(c)))
         elif c == "status":
-            v = F.when(op.isin("insert", "update", "status"), F.col("_c.status")).otherwise(stored)
-        elif c in fields:
-            v = F.when(op.isin("insert", "update"), F.col(f"_c.{c}")).otherwise(stored)
-        elif c == "is_deleted":
-            v = (F.when(op == "soft_delete", F.lit(1)).when(op == "restore", F.lit(0))
-                 .when(op == "insert", F.coalesce(stored, F.lit(0))).otherwise(stored))
-        elif c == "deleted_at":
-            v = (F.when(op == "soft_delete", F.lit(now)).when(op == "restore", F.lit(None))
-                 .otherwise(stored)).cast("timestamp_ntz")
+            v = F.when(F.col("_status").isNotNull() | ~base_ok, F.col("_status")).otherwise(F.col(c))
+        elif c in ("is_deleted", "deleted_at"):
+            v = F.when(F.col("_mark").isNotNull(), F.col(f"_mark.{c}")).otherwise(F.when(base_ok, F.col(c)))
         else:
-            v = stored
+            v = F.when(base_ok, F.col(c))
         out.append(v.alias(c))
-    untouched = op.isNull() & existing
-    edited = existing & op.isin("update", "status", "soft_delete", "restore")
-    return rows.filter(untouched | (op == "insert") | edited).select(*out)
+    return rows.filter(exists).select(*out)
 
 
 # ----------------------------------------------------------------------------- prescriptions

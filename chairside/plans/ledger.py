@@ -197,6 +197,33 @@ def plan_options(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("active_plans") == 1).alias("auto_selected"))
 
 
+# Settings printed in the header of invoices and receipts.
+HEADER_KEYS = ["clinic_name", "clinic_doctor", "clinic_address", "clinic_phone", "clinic_email", "currency_symbol"]
+
+
+def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice header of every plan that has a patient: invoice number, issue day, patient, plan
+    amounts as text, and the clinic's header settings.
+
+    The settings are a fixed set of keys (one row per option), pivoted to one row and joined on
+    a constant key, so they ride along as a broadcast of bounded size.
+    """
+    t = Tables(spark, data_dir)
+    header = (t.clinic_settings.filter(F.col("key").isin(*HEADER_KEYS)).groupBy().pivot("key", HEADER_KEYS)
+              .agg(F.first("value")).withColumn("_one", F.lit(1)))
+    plans = with_patient(t.treatment_plans, t.patients, with_phone=True).withColumn("_one", F.lit(1))
+    rows = plans.join(F.broadcast(header), "_one", "left")
+    return rows.select(
+        F.col("id").alias("plan_id"), text.invoice_no(F.col("id")).alias("invoice_no"),
+        iso_day_text(F.col("created_at")).alias("issued_date"), "patient_id", "patient_name", "patient_phone",
+        "description", text.money_text(F.col("total_cost")).alias("cost_text"),
+        text.money_text(F.col("amount_paid")).alias("paid_text"),
+        text.money_text(F.col("total_cost") - F.col("amount_paid")).alias("remaining_text"),
+        F.when(F.col("status") == "completed", F.lit(text.PLAN_COMPLETED_AR)).otherwise(
+            F.lit(text.PLAN_ACTIVE_AR)).alias("status_label"),
+        *[F.col(k) for k in HEADER_KEYS])
+
+
 PLANS_WITH_NAMES_SQL = """
 SELECT row_number() OVER (ORDER BY t.created_at DESC NULLS LAST, t.id DESC) AS list_pos, t.id AS plan_id,
        t.patient_id, p.full_name AS patient_name, t.description, t.total_cost, t.amount_paid,
@@ -327,3 +354,29 @@ SELECT t.id AS plan_id, t.patient_id, t.description,
        count(*) OVER (PARTITION BY t.patient_id) = 1 AS auto_selected
 FROM treatment_plans t WHERE t.status = 'active'
 """
+
+INVOICE_DOCUMENTS_SQL = """
+WITH h AS (
+  SELECT max(value) FILTER (WHERE key = 'clinic_name') AS clinic_name,
+         max(value) FILTER (WHERE key = 'clinic_doctor') AS clinic_doctor,
+         max(value) FILTER (WHERE key = 'clinic_address') AS clinic_address,
+         max(value) FILTER (WHERE key = 'clinic_phone') AS clinic_phone,
+         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,
+         max(value) FILTER (WHERE key = 'currency_symbol') AS currency_symbol
+  FROM clinic_settings
+)
+SELECT t.id AS plan_id, CASE WHEN length(CAST(t.id AS VARCHAR)) >= 4 THEN CAST(t.id AS VARCHAR)
+                             ELSE lpad(CAST(t.id AS VARCHAR), 4, '0') END AS invoice_no,
+       strftime(t.created_at, '%Y-%m-%d') AS issued_date, t.patient_id, p.full_name AS patient_name,
+       p.phone AS patient_phone, t.description,
+       CASE WHEN t.total_cost = floor(t.total_cost) THEN format('{:,}', CAST(t.total_cost AS BIGINT))
+            ELSE format('{:,.2f}', t.total_cost) END AS cost_text,
+       CASE WHEN t.amount_paid = floor(t.amount_paid) THEN format('{:,}', CAST(t.amount_paid AS BIGINT))
+            ELSE format('{:,.2f}', t.amount_paid) END AS paid_text,
+       CASE WHEN t.total_cost - t.amount_paid = floor(t.total_cost - t.amount_paid)
+            THEN format('{:,}', CAST(t.total_cost - t.amount_paid AS BIGINT))
+            ELSE format('{:,.2f}', t.total_cost - t.amount_paid) END AS remaining_text,
+       CASE WHEN t.status = 'completed' THEN 'مكتملة' ELSE 'نشطة' END AS status_label,
+       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.currency_symbol
+FROM treatment_plans t JOIN patients p ON p.id = t.patient_id CROSS JOIN h
+"""

@@ -166,3 +166,34 @@ def test_audit_append_skips_ids_already_present(spark, scratch):
     assert changes.append_new_activity(spark, batch, f"{scratch}/audit") == 1
     assert changes.append_new_activity(spark, batch, f"{scratch}/audit") == 0
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/audit").collect()) == [1, 2]
+
+
+def test_appointment_changes_apply_in_order(spark):
+    cols = ("id bigint, patient_id bigint, appointment_date string, appointment_time string, duration_minutes int, "
+            "status string, notes string, guest_name string, guest_phone string, is_deleted int, "
+            "deleted_at timestamp_ntz")
+    appts = spark.createDataFrame([
+        (1, 5, "2027-01-02", "09:00", 30, "scheduled", None, None, None, 0, None),
+        (2, 5, "2027-01-03", "10:00", 30, "scheduled", None, None, None, 0, None),
+        (3, 6, "2027-01-04", "11:00", 30, "scheduled", None, None, None, 1, T0),
+        (4, 6, "2027-01-05", "12:00", 30, "scheduled", "keep", None, None, 0, None)], cols)
+    t = [T0 + dt.timedelta(minutes=i) for i in range(10)]
+    ch = [("status", 1, t[0], None, None, None, None, "cancelled", None, None, None),
+          ("soft_delete", 1, t[1], None, None, None, None, None, None, None, None),
+          ("delete", 2, t[0], None, None, None, None, None, None, None, None),
+          ("insert", 2, t[1], 7, "2027-02-01", "08:00", 15, "scheduled", "again", None, None),
+          ("restore", 3, t[0], None, None, None, None, None, None, None, None),
+          ("update", 9, t[0], 7, "2027-02-01", "08:00", 15, "scheduled", None, None, None),
+          ("insert", 10, t[0], None, "2027-02-02", "13:00", 20, "scheduled", None, "Walk-in", "07"),
+          ("status", 10, t[1], None, None, None, None, "completed", None, None, None),
+          ("delete", 4, t[2], None, None, None, None, None, None, None, None)]
+    changes_df = spark.createDataFrame(ch, "op string, id bigint, changed_at timestamp_ntz, patient_id bigint, "
+                                           "appointment_date string, appointment_time string, duration_minutes int, "
+                                           "status string, notes string, guest_name string, guest_phone string")
+    now = dt.datetime(2026, 12, 31, 12)
+    got = {r.id: r for r in changes.apply_appointment_changes(appts, changes_df, now).collect()}
+    assert sorted(got) == [1, 2, 3, 10]
+    assert (got[1].status, got[1].is_deleted, got[1].deleted_at) == ("cancelled", 1, now)
+    assert (got[2].patient_id, got[2].notes, got[2].is_deleted) == (7, "again", 0)
+    assert (got[3].is_deleted, got[3].deleted_at, got[3].appointment_time) == (0, None, "11:00")
+    assert (got[10].status, got[10].guest_name, got[10].is_deleted) == ("completed", "Walk-in", 0)
