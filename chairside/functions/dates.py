@@ -58,3 +58,11 @@ def as_date(value: dt.date | str) -> dt.date:
 
 def day_start(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
+
+
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal, to compare with the tables' zone-less timestamps whatever
+    the session time zone is (a Python datetime literal would carry the session zone)."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

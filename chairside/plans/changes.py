@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions import text
+from chairside.functions.dates import ntz
 from chairside.functions.drugs import drugs_json
 from chairside.operators.gaps import first_free_ids
 from chairside.operators.numbering import global_position
@@ -127,7 +128,7 @@ def soft_delete_patients(patients: DataFrame, appointments: DataFrame, ids: Data
     req = live_ids(patients, ids)
     flagged = patients.join(req, patients.id == req._rid, "left").select(
         *[F.when(F.col("_rid").isNotNull(), F.lit(1)).otherwise(F.col(c)).alias(c) if c == "is_deleted"
-          else F.when(F.col("_rid").isNotNull(), F.lit(now)).otherwise(F.col(c)).cast("timestamp_ntz").alias(c)
+          else F.when(F.col("_rid").isNotNull(), ntz(now)).otherwise(F.col(c)).cast("timestamp_ntz").alias(c)
           if c == "deleted_at" else F.col(c) for c in _columns("patients")])
     people = patients.join(req, patients.id == req._rid, "left_semi").select(
         F.col("id").alias("_pid"), F.col("full_name").alias("_name"), F.col("phone").alias("_phone"))
@@ -282,7 +283,7 @@ def create_plans(plans: DataFrame, payments: DataFrame, patients: DataFrame, bat
         (F.col("_m") + F.col("_seq")).alias("id"), "patient_id", F.trim("description").alias("description"),
         "total_cost", "initial_payment", F.coalesce("installments_count", F.lit(1)).cast("int").alias("installments_count"),
         F.col("initial_payment").alias("amount_paid"), F.lit("active").alias("status"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).cast("timestamp_ntz").alias("created_at"))
     first_pay = payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_p"))
     paid = new_plans.filter(F.col("initial_payment") > 0)
     paid = global_position(paid, [F.col("id").asc()], "_seq").join(first_pay, how="inner")
@@ -290,7 +291,7 @@ def create_plans(plans: DataFrame, payments: DataFrame, patients: DataFrame, bat
         (F.col("_p") + F.col("_seq")).alias("id"), "patient_id", F.col("id").alias("treatment_plan_id"),
         F.col("initial_payment").alias("amount"), F.lit(now.date().isoformat()).alias("payment_date"),
         F.lit("cash").alias("payment_method"), F.lit("initial payment").alias("notes"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).cast("timestamp_ntz").alias("created_at"))
     return new_plans, new_pays, rejects
 
 
@@ -328,7 +329,7 @@ def apply_appointment_changes(appointments: DataFrame, changes: DataFrame, now:
         _last(["insert", "update", "status"], F.col("status")).alias("_status"),
         _last(["insert", "soft_delete", "restore"], F.struct(
             F.when(F.col("op") == "soft_delete", F.lit(1)).otherwise(F.lit(0)).alias("is_deleted"),
-            F.when(F.col("op") == "soft_delete", F.lit(now)).cast("timestamp_ntz").alias("deleted_at"))).alias("_mark"))
+            F.when(F.col("op") == "soft_delete", ntz(now)).cast("timestamp_ntz").alias("deleted_at"))).alias("_mark"))
     # Ids deleted in the batch without a later change still need their row removed.
     per_id = per_id.unionByName(
         deleted.join(per_id.select(F.col("_cid").alias("_k")), F.col("_did") == F.col("_k"), "left_anti").select(
@@ -371,7 +372,7 @@ def add_prescriptions(rx: DataFrame, batch: DataFrame, patients: DataFrame, now:
         (F.col("_m") + F.col("_seq")).alias("id"), "patient_id", F.col("rx_number").cast("int").alias("rx_number"),
         "patient_age", "prescription_date",
         drugs_json(F.col("drug_names"), F.col("dosages"), F.col("frequencies")).alias("drugs"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).cast("timestamp_ntz").alias("created_at"))
 
 
 # ----------------------------------------------------------------------------- settings and audit feed

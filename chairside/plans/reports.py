@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions import text
-from chairside.functions.dates import day_start, month_key, months_back, strict_day
+from chairside.functions.dates import month_key, months_back, ntz, strict_day
 from chairside.operators import arrears
 from chairside.operators.money import money_sum, money_sum0
 from chairside.operators.numbering import rank_top
@@ -63,8 +63,8 @@ def dashboard_monthly_income(spark: SparkSession, data_dir: str, n: int = 6,
 
 
 def monthly_new_patients_of(patients: DataFrame, n: int, as_of: dt.date) -> DataFrame:
-    start = day_start(months_back(as_of, n))
-    return (patients.filter(F.col("created_at") >= F.lit(start))
+    start = months_back(as_of, n)
+    return (patients.filter(F.col("created_at") >= ntz(start))
             .groupBy(month_key(F.col("created_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("total")))
 
@@ -200,11 +200,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     """Dashboard headline numbers on ``as_of``."""
     t = Tables(spark, data_dir)
     day_text = as_of.isoformat()
-    month_start, next_month = dt.datetime(as_of.year, as_of.month, 1), months_back(as_of.replace(day=1), -1)
+    month_start, next_month = as_of.replace(day=1), months_back(as_of.replace(day=1), -1)
     pats = t.patients.select(
         F.lit(1).alias("patient"),
-        F.when((F.col("is_deleted") == 0) & (F.col("created_at") >= F.lit(month_start))
-               & (F.col("created_at") < F.lit(day_start(next_month))), 1).alias("new_live"))
+        F.when((F.col("is_deleted") == 0) & (F.col("created_at") >= ntz(month_start))
+               & (F.col("created_at") < ntz(next_month)), 1).alias("new_live"))
     pays = t.payments.select(F.col("amount").alias("income"),
                              F.when(F.col("payment_date") == day_text, F.col("amount")).alias("today"))
     plans = t.treatment_plans.select(_active_remaining().alias("active_rem"))
