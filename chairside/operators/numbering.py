@@ -32,15 +32,15 @@ def number_within(df: DataFrame, keys: Sequence[str], split: str, order: Sequenc
     """
     keys = list(keys)
     split_order = F.col(split).asc_nulls_first() if split_ascending else F.col(split).desc_nulls_last()
-    blocks = df.groupBy(*keys, split).agg(F.count(F.lit(1)).alias("_block_rows"))
-    running = Window.partitionBy(*keys).orderBy(split_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(*keys, split,
-                            F.coalesce(F.sum("_block_rows").over(running), F.lit(0)).alias("_block_offset"))
     inner = Window.partitionBy(*keys, split).orderBy(*order)
     numbered = df.withColumn("_in_block", F.row_number().over(inner))
-    renamed = offsets.withColumnsRenamed({k: f"_o_{k}" for k in keys + [split]})
-    joined = numbered.join(renamed, [numbered[k].eqNullSafe(renamed[f"_o_{k}"]) for k in keys + [split]],
-                           "inner")
+    # Block sizes come from the numbered rows, which are already partitioned by (keys, split), so
+    # the input is read and shuffled once and the block counts need no shuffle of their own.
+    blocks = numbered.groupBy(*keys, split).agg(F.max("_in_block").alias("_block_rows"))
+    running = Window.partitionBy(*keys).orderBy(split_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*[F.col(k).alias(f"_o_{k}") for k in keys + [split]],
+                            F.coalesce(F.sum("_block_rows").over(running), F.lit(0)).alias("_block_offset"))
+    joined = numbered.join(offsets, [numbered[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys + [split]], "inner")
     return (joined.withColumn(name, (F.col("_block_offset") + F.col("_in_block")).cast("bigint"))
             .drop("_in_block", "_block_offset", *[f"_o_{k}" for k in keys + [split]]))
 
