@@ -38,6 +38,9 @@ EXPORT_METHOD_AR = {"cash": "نقداً", "card": "بطاقة", "transfer": "ح
 PLAN_COMPLETED_AR = "مكتملة"
 PLAN_ACTIVE_AR = "نشطة"
 
+# Staff role labels: system administrator, reception, accountant, doctor, staff member.
+ROLE_AR = {"admin": "مدير النظام", "reception": "استقبال", "accountant": "محاسب", "doctor": "طبيب", "staff": "موظف"}
+
 # Gender labels: male, otherwise female.
 MALE_AR = "ذكر"
 FEMALE_AR = "أنثى"
@@ -91,6 +94,11 @@ def ordinal_label(n: Column) -> Column:
     return F.concat(F.lit(PAYMENT_AR), ordinal)
 
 
+def role_label(role: Column) -> Column:
+    """Role label of a staff account; an unknown role shows as a staff member."""
+    return lookup(role, ROLE_AR, otherwise=F.lit(ROLE_AR["staff"]))
+
+
 def gender_label(g: Column) -> Column:
     return F.when(g == "male", F.lit(MALE_AR)).otherwise(F.lit(FEMALE_AR))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.functions import text
 from chairside.operators.numbering import global_position, rank_top
 from chairside.plans.registry import ASCII_LOWER, ASCII_UPPER
 from chairside.sources.tables import Tables
@@ -26,6 +27,11 @@ def safe_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select("pos", "id", "username", "full_name", "role", "created_at")
 
 
+def staff_with_roles(users: DataFrame) -> DataFrame:
+    """Staff accounts with the role label the application shows next to the user's name."""
+    return users.select("id", "username", "full_name", "role", text.role_label(F.col("role")).alias("role_label"))
+
+
 def latest_activity(log: DataFrame, k: int) -> DataFrame:
     """The ``k`` latest audit records with replays collapsed, ranked 1..k.
 

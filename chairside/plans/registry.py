@@ -104,11 +104,17 @@ def id_by_name(spark: SparkSession, data_dir: str, q: str = "  حساب شركة
     return people.orderBy("id").limit(1).select(F.col("id").alias("patient_id"), "full_name")
 
 
+def pick_list(patients: DataFrame, scope: str = "live", order: str = "full_name") -> DataFrame:
+    """(patient_id, full_name) for pickers: all patients by id, or live patients by name."""
+    rows = live(patients) if scope == "live" else patients
+    rows = rows.select(F.col("id").alias("patient_id"), "full_name")
+    keys = [F.col(order).asc_nulls_first()] + ([F.col("patient_id").asc()] if order != "patient_id" else [])
+    return global_position(rows, keys, "pos").select("pos", "patient_id", "full_name")
+
+
 def patient_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live patients ordered by stored name (code-point order), then id."""
-    rows = live(Tables(spark, data_dir).patients).select(F.col("id").alias("patient_id"), "full_name")
-    rows = global_position(rows, [F.col("full_name").asc_nulls_first(), F.col("patient_id").asc()], "pos")
-    return rows.select("pos", "patient_id", "full_name")
+    return pick_list(Tables(spark, data_dir).patients, "live", "full_name")
 
 
 def recent_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_delimited(rows: DataFrame, order_col: str, out_dir: str, sep: str = ",") -> str:
@@ -14,3 +15,8 @@ def write_delimited(rows: DataFrame, order_col: str, out_dir: str, sep: str = ",
     (rows.sortWithinPartitions(order_col)
      .write.mode("errorifexists").option("header", True).option("sep", sep).csv(out_dir))
     return out_dir
+
+
+def to_json_rows(df: DataFrame, column: str = "value") -> DataFrame:
+    """Each row as the text of one JSON object with every column, NULLs kept as JSON null."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(column))

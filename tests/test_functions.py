@@ -149,3 +149,16 @@ def test_drug_lines_of_every_stored_shape(spark):
     assert [(r.id, r.i, r.line) for r in rows] == [
         (1, 0, "A – 5 ml – x"), (1, 1, "B – once"), (2, 0, "C – 1 g"), (3, 0, "typed as text"),
         (10, 0, ""), (10, 1, " – 2"), (10, 2, "")]
+
+
+def test_role_labels(spark):
+    got = [r[0] for r in one_col(spark, ["admin", "doctor", "Staff ", None]).select(text.role_label(F.col("v"))).collect()]
+    assert got == ["مدير النظام", "طبيب", "موظف", "موظف"]
+
+
+def test_json_rows_keep_nulls(spark):
+    import json
+
+    from chairside.sources.exports import to_json_rows
+    df = spark.createDataFrame([(1, None, "نص")], "id bigint, a string, b string")
+    assert json.loads(to_json_rows(df).first()["value"]) == {"id": 1, "a": None, "b": "نص"}
