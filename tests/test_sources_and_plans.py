@@ -63,3 +63,23 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_payment_numbering_has_no_single_partition_window(spark, sf001):
     text = plan_text(ledger.payment_numbers_by_patient(spark, sf001))
     assert "SinglePartition" not in text
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_payment_numbering_reads_payments_once(spark, sf001):
+    text = final_plan(ledger.payment_numbers_by_patient(spark, sf001))
+    assert "ReusedExchange" in text
+
+
+def test_top_k_is_a_per_partition_top_k(spark, sf001):
+    text = plan_text(reports.top_payers(spark, sf001))
+    assert "TakeOrderedAndProject" in text
+
+
+def test_overdue_has_no_broadcast_hint(spark, sf001):
+    df = arrears.overdue_plans(spark, sf001)
+    assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
