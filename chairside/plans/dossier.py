@@ -1,11 +1,10 @@
 """The patient dossier and the reports page: nested one-stop records built in one job each.
 
-The dossier is one nested record per patient and payment page. Each part (plans, numbered
-payments, tooth map, money summary, last visit, prescriptions) is grouped per patient on its own
-table and the parts are left-joined on the patient id. Payments are collected in pages of at most
-``page_size`` rows, so a patient holding a large share of all payments (the insurance account)
-is spread over many bounded rows instead of one unbounded array; the first page carries the rest
-of the dossier.
+The dossier is one nested record per patient and page. Each list of a patient (plans, numbered
+payments, tooth map, prescriptions) is numbered per patient with the distributed numbering and
+cut into pages of at most ``page_size`` entries, so no patient's list is ever gathered whole into
+one row or one task, however many rows the patient holds (the insurance account holds about a
+tenth of all payments). Page 1 also carries the profile, the money summary and the last visit.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.drugs import drug_elements, drug_line
 from chairside.operators.money import money_sum
+from chairside.operators.numbering import number_within
 from chairside.plans import reports, visits
 from chairside.plans.chart import classify_changes, latest_teeth
 from chairside.plans.defaults import REPORT_DATE
@@ -27,48 +27,66 @@ from chairside.sources.tables import Snapshot, Tables
 PAGE_SIZE = 500
 
 
+def paged(numbered: DataFrame, num: str, item: Column, name: str, page_size: int) -> DataFrame:
+    """(patient_id, page, ``name``): entries numbered ``num`` per patient, ``page_size`` a page,
+    in number order."""
+    page = (F.floor((F.col(num) - 1) / page_size) + 1).cast("bigint").alias("page")
+    return (numbered.select("patient_id", page, F.struct(F.col(num).alias("n"), item.alias("item")).alias("_e"))
+            .groupBy("patient_id", "page").agg(F.sort_array(F.collect_list("_e")).alias("_entries"))
+            .select("patient_id", "page", F.transform("_entries", lambda e: e["item"]).alias(name),
+                    F.size("_entries").alias(f"_{name}_n")))
+
+
 def dossier(tables: Tables, page_size: int = PAGE_SIZE) -> DataFrame:
     t = tables
     people = t.patients.select(F.col("id").alias("patient_id"), F.struct(
         "full_name", "phone", "email", "date_of_birth", "gender", "address", "notes", "is_deleted", "deleted_at",
         "created_at").alias("profile"))
-    plan_rows = t.treatment_plans.select("patient_id", F.struct(
-        F.col("created_at"), F.col("id").alias("plan_id"), "description", "total_cost", "initial_payment",
-        "installments_count", "amount_paid", (F.col("total_cost") - F.col("amount_paid")).alias("remaining"),
-        "status").alias("plan"))
-    plans = plan_rows.groupBy("patient_id").agg(
-        F.reverse(F.sort_array(F.collect_list("plan"))).alias("plans"),
-        F.struct(money_sum(F.col("plan.total_cost")).alias("total_cost"),
-                 money_sum(F.col("plan.amount_paid")).alias("total_paid"),
-                 (money_sum(F.col("plan.total_cost")) - money_sum(F.col("plan.amount_paid"))).alias("remaining"))
-        .alias("money"))
-    teeth = latest_teeth(classify_changes(t.tooth_changes, t.patients)).groupBy("patient_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("tooth_num", F.struct("status", "notes", "updated_at"))))
-        .alias("tooth_map"))
-    last = visits.last_visits(t.appointments)
-    rx = t.prescriptions.select("patient_id", F.struct(
-        "created_at", F.col("id").alias("prescription_id"), "rx_number", "patient_age", "prescription_date",
-        F.transform(drug_elements(F.col("drugs")), drug_line).alias("drug_lines")).alias("rx")).groupBy(
-        "patient_id").agg(F.reverse(F.sort_array(F.collect_list("rx"))).alias("prescriptions"))
-    head = reduce(lambda a, b: a.join(b, "patient_id", "left"), [people, plans, teeth, last, rx])
+    money = t.treatment_plans.groupBy("patient_id").agg(F.struct(
+        money_sum(F.col("total_cost")).alias("total_cost"), money_sum(F.col("amount_paid")).alias("total_paid"),
+        (money_sum(F.col("total_cost")) - money_sum(F.col("amount_paid"))).alias("remaining")).alias("money"))
+    head = reduce(lambda a, b: a.join(b, "patient_id", "left"), [people, money, visits.last_visits(t.appointments)])
     head = head.withColumn("page", F.lit(1).cast("bigint"))
-    numbered = number_by_patient(t.payments, t.patients).withColumn(
-        "page", (F.floor((F.col("payment_num") - 1) / page_size) + 1).cast("bigint"))
-    pages = numbered.groupBy("patient_id", "page").agg(F.sort_array(F.collect_list(F.struct(
+
+    plans = number_within(t.treatment_plans.withColumn("_day", F.to_date("created_at")), ["patient_id"], "_day",
+                          [F.col("created_at").desc_nulls_last(), F.col("id").desc()], "_n", split_ascending=False)
+    plan_pages = paged(plans, "_n", F.struct(
+        F.col("id").alias("plan_id"), "description", "total_cost", "initial_payment", "installments_count",
+        "amount_paid", (F.col("total_cost") - F.col("amount_paid")).alias("remaining"), "status", "created_at"),
+        "plans", page_size)
+    pays = number_by_patient(t.payments, t.patients)
+    pay_pages = paged(pays, "payment_num", F.struct(
         "payment_num", F.col("id").alias("payment_id"), "treatment_plan_id", "amount", "payment_date",
-        "payment_method", "notes"))).alias("payments"))
-    counts = numbered.groupBy(F.col("patient_id").alias("_pid")).agg(
-        F.max("payment_num").alias("payment_count"))
-    full = head.join(pages, ["patient_id", "page"], "full_outer").join(counts, F.col("patient_id") == F.col("_pid"), "left")
+        "payment_method", "notes"), "payments", page_size)
+    teeth = latest_teeth(classify_changes(t.tooth_changes, t.patients))
+    teeth = number_within(teeth, ["patient_id"], "tooth_num", [F.col("tooth_num")], "_n")
+    tooth_pages = paged(teeth, "_n", F.struct("tooth_num", "status", "notes", "updated_at"), "teeth", page_size)
+    rx = number_within(t.prescriptions.withColumn("_day", F.to_date("created_at")), ["patient_id"], "_day",
+                       [F.col("created_at").desc_nulls_last(), F.col("id").desc()], "_n", split_ascending=False)
+    rx_pages = paged(rx, "_n", F.struct(
+        F.col("id").alias("prescription_id"), "rx_number", "patient_age", "prescription_date", "created_at",
+        F.transform(drug_elements(F.col("drugs")), drug_line).alias("drug_lines")), "prescriptions", page_size)
+
+    lists = reduce(lambda a, b: a.join(b, ["patient_id", "page"], "full_outer"),
+                   [plan_pages, pay_pages, tooth_pages, rx_pages])
+    lists = lists.join(people.select("patient_id"), "patient_id", "left_semi")
+    full = head.join(lists, ["patient_id", "page"], "full_outer")
+    counts = full.groupBy(F.col("patient_id").alias("_pid")).agg(
+        F.max("page").alias("pages"), F.sum(F.coalesce("_payments_n", F.lit(0))).alias("payment_count"))
+    full = full.join(counts, F.col("patient_id") == F.col("_pid"), "left")
+    empty = F.array()
     return full.select(
-        "patient_id", "page", F.greatest(F.lit(1), F.ceil(F.coalesce("payment_count", F.lit(0)) / page_size))
-        .cast("bigint").alias("pages"), "profile", "plans", "money", "tooth_map", "last_visit", "prescriptions",
-        F.coalesce("payments", F.array()).alias("payments"),
-        F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"))
+        "patient_id", "page", F.col("pages").cast("bigint").alias("pages"), "profile", "money", "last_visit",
+        F.coalesce("plans", empty).alias("plans"), F.coalesce("payments", empty).alias("payments"),
+        F.map_from_entries(F.transform(F.coalesce("teeth", empty), lambda e: F.struct(
+            e["tooth_num"], F.struct(e["status"].alias("status"), e["notes"].alias("notes"),
+                                     e["updated_at"].alias("updated_at"))))).alias("tooth_map"),
+        F.coalesce("prescriptions", empty).alias("prescriptions"),
+        F.col("payment_count").cast("bigint").alias("payment_count"))
 
 
 def patient_dossier(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One nested record per patient (and payment page) with everything the profile shows."""
+    """One nested record per patient and page with everything the profile shows."""
     return dossier(Tables(spark, data_dir), page_size)
 
 

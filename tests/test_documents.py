@@ -70,3 +70,24 @@ def test_reports_page_equals_its_parts(spark, sf001):
     assert [(w.dow, w.cnt) for w in page.weekdays] == sorted(
         (r.dow, r.cnt) for r in visits.busy_weekdays(spark, sf001).collect())
     assert page.completion.pct == visits.completion_rate(spark, sf001).first().pct
+
+
+def test_dossier_pages_every_list(spark, sf001):
+    rows = dossier.patient_dossier(spark, sf001, page_size=2).collect()
+    plans, rx = {}, {}
+    for r in rows:
+        assert len(r.plans) <= 2 and len(r.prescriptions) <= 2 and len(r.payments) <= 2 and len(r.tooth_map) <= 2
+        plans.setdefault(r.patient_id, []).extend(p.plan_id for p in r.plans)
+        rx.setdefault(r.patient_id, []).extend(p.prescription_id for p in r.prescriptions)
+    con = duckdb.connect()
+    expect_plans = con.execute(
+        f"SELECT patient_id, list(id ORDER BY created_at DESC, id DESC) FROM read_parquet('{sf001}/treatment_plans.parquet') "
+        f"WHERE patient_id IN (SELECT id FROM read_parquet('{sf001}/patients.parquet')) GROUP BY 1").fetchall()
+    for pid, ids in expect_plans:
+        assert plans[pid] == list(ids), pid
+    assert max(len(v) for v in plans.values()) > 2
+    expect_rx = con.execute(
+        f"SELECT patient_id, count(*) FROM read_parquet('{sf001}/prescriptions.parquet') "
+        f"WHERE patient_id IN (SELECT id FROM read_parquet('{sf001}/patients.parquet')) GROUP BY 1").fetchall()
+    for pid, n in expect_rx:
+        assert len(rx[pid]) == len(set(rx[pid])) == n
