@@ -52,6 +52,22 @@ def overdue_cards(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DA
                         "next_due_text")
 
 
+def overdue_by_patient(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
+                       cycle_days: int = CYCLE_DAYS, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Collection list: per patient with overdue plans, how many plans are behind, the overdue
+    money, the most instalments behind on one plan and the worst lateness, worst first."""
+    rows = overdue_plans(spark, data_dir, as_of, cycle_days, grace_days)
+    per = rows.groupBy("patient_id").agg(
+        F.first("patient_name").alias("patient_name"), F.first("patient_phone").alias("patient_phone"),
+        F.count(F.lit(1)).alias("plans_behind"), F.sum("overdue_amount").alias("overdue_amount"),
+        F.max("overdue_months").alias("max_overdue_months"), F.max("days_late").alias("max_days_late"))
+    per = global_position(per, [F.col("max_days_late").desc(), F.col("overdue_amount").desc(),
+                                F.col("patient_id").asc()], "list_pos")
+    return per.select("list_pos", "patient_id", "patient_name", "patient_phone", "plans_behind", "overdue_amount",
+                      "max_overdue_months", arrears.severity(F.col("max_days_late")).alias("severity"),
+                      "max_days_late")
+
+
 def collectable_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active plans with instalments and a balance, with the patient's name and phone."""
     t = Tables(spark, data_dir)
@@ -121,3 +137,12 @@ SELECT t.id AS plan_id, t.patient_id, p.full_name AS patient_name, p.phone AS pa
 FROM treatment_plans t JOIN patients p ON p.id = t.patient_id
 WHERE t.status = 'active' AND t.installments_count > 0 AND t.total_cost - t.amount_paid > 0
 """
+
+OVERDUE_BY_PATIENT_SQL = f"""
+SELECT row_number() OVER (ORDER BY max(days_late) DESC, sum(overdue_amount) DESC, patient_id) AS list_pos,
+       patient_id, any_value(patient_name) AS patient_name, any_value(patient_phone) AS patient_phone,
+       count(*) AS plans_behind, sum(overdue_amount) AS overdue_amount, max(overdue_months) AS max_overdue_months,
+       CASE WHEN max(days_late) >= 60 THEN 'high' WHEN max(days_late) >= 30 THEN 'mid' ELSE 'low' END AS severity,
+       max(days_late) AS max_days_late
+FROM ({OVERDUE_PLANS_SQL}) o GROUP BY patient_id
+"""
