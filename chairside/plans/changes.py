@@ -19,9 +19,9 @@ from chairside.functions.drugs import drugs_json
 from chairside.operators.gaps import first_free_ids
 from chairside.operators.numbering import global_position
 from chairside.plans.admin import ACTIVITY_COLUMNS
-from chairside.plans.postings import _exists, amount_text_clean, AMOUNT_PATTERN, MONEY
+from chairside.plans.postings import AMOUNT_PATTERN, MONEY, amount_text_clean
 from chairside.plans.prescriptions import with_live_patient
-from chairside.session import run_folder
+from chairside.session import path_exists, run_folder
 from chairside.sources.snapshots import append, publish
 from chairside.sources.tables import TABLES, Tables
 
@@ -76,7 +76,7 @@ def register_patients(spark: SparkSession, data_dir: str, state_dir: str | None
     done_dir = f"{state}/registered"
     cleaned = clean_registrations(t.patient_entries)
     patients = t.patients
-    if _exists(spark, done_dir):
+    if path_exists(spark, done_dir):
         done = spark.read.parquet(done_dir)
         cleaned = cleaned.join(_ids(done, "entry_id", "_e"), F.col("entry_id") == F.col("_e"), "left_anti")
         patients = patients.unionByName(done.select(*_columns("patients")))
@@ -410,7 +410,7 @@ def append_new_activity(spark: SparkSession, batch: DataFrame, audit_dir: str,
     number of records appended.
     """
     once = batch.dropDuplicates(["id"])
-    if _exists(spark, audit_dir):
+    if path_exists(spark, audit_dir):
         have = spark.read.parquet(audit_dir).select(F.col("id").alias("_id"))
         once = once.join(have, once.id == have._id, "left_anti")
     new = once.select(*ACTIVITY_COLUMNS)

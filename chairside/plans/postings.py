@@ -9,7 +9,6 @@ rerun of the same batch posts nothing twice.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions import text
 from chairside.operators.running import running_peak
-from chairside.session import local_path, run_folder
+from chairside.session import path_exists, run_folder
 from chairside.sources.snapshots import append, publish
 from chairside.sources.tables import Tables
 
@@ -79,7 +78,7 @@ def new_payments(accepted: DataFrame, base_id: int) -> DataFrame:
 def payment_id_base(spark: SparkSession, payments: DataFrame, state_dir: str) -> int:
     """Largest ledger payment id when postings into ``state_dir`` first ran, kept there."""
     path = f"{state_dir}/id_base"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         publish(payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")), path)
     return spark.read.parquet(path).first()["base"]
 
@@ -92,14 +91,6 @@ class Posting:
     plans_snapshot: str  # folder of the full updated treatment_plans table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("file:") or path.startswith("/"):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, patients: DataFrame,
                  payments: DataFrame, state_dir: str, run_id: str) -> Posting:
     """Post a batch of payment forms against the state kept in ``state_dir``.
@@ -108,7 +99,7 @@ def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, pati
     already posted by an earlier run are skipped and new ids continue after the largest used.
     """
     posted_dir = f"{state_dir}/posted"
-    already = spark.read.parquet(posted_dir) if _exists(spark, posted_dir) else None
+    already = spark.read.parquet(posted_dir) if path_exists(spark, posted_dir) else None
     classified = classify_entries(entries, patients, plans)
     if already is not None:
         classified = classified.join(already.select(F.col("entry_id").alias("_done")),

@@ -96,3 +96,12 @@ def read_partitioned(spark: SparkSession, path: str):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on the local disk or any Hadoop file system."""
+    if path.startswith("file:") or path.startswith("/"):
+        return os.path.exists(local_path(path))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.plans.postings import _exists
-from chairside.session import read_partitioned
+from chairside.session import path_exists, read_partitioned
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,7 +25,7 @@ def not_yet_in(batch: DataFrame, sink: str, key: str, part: str) -> DataFrame:
     only the sink partitions the batch touches are read (dynamic partition pruning).
     """
     spark = batch.sparkSession
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return batch
     touched = batch.select(part).distinct()
     have = read_partitioned(spark, sink).join(touched, part, "left_semi").select(F.col(key).alias("_have"))

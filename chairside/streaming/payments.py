@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.running import block_summaries, combine_blocks
-from chairside.plans.postings import (MONEY, POST_PAYMENT_ENTRIES_SQL, _exists, classify_entries, new_payments,
-                                      payment_id_base)
-from chairside.session import read_partitioned, run_folder
-from chairside.sources.tables import TABLES, Tables, stream
+from chairside.plans.postings import MONEY, POST_PAYMENT_ENTRIES_SQL, classify_entries, new_payments, payment_id_base
+from chairside.session import path_exists, read_partitioned, run_folder
+from chairside.sources.tables import Tables, stream
 from chairside.streaming.common import by_day, not_yet_in, overwrite_batch
 
-PAYMENT_COLUMNS = TABLES["payments"].schema.fieldNames()
 
 
 def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFrame, base_id: int, state_dir: str,
@@ -41,7 +39,7 @@ def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFra
         new = new_payments(accepted, base_id).withColumn("submitted_at", F.col("created_at")).withColumn(
             "day", F.to_date("created_at"))
         by_day(new).write.mode("append").partitionBy("day").parquet(sink)
-        if not _exists(spark, sink):
+        if not path_exists(spark, sink):
             return
         touched = batch.select(F.col("treatment_plan_id").alias("_plan"),
                                F.to_date("submitted_at").alias("day")).distinct()
