@@ -209,8 +209,7 @@ def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     a constant key, so they ride along as a broadcast of bounded size.
     """
     t = Tables(spark, data_dir)
-    header = (t.clinic_settings.filter(F.col("key").isin(*HEADER_KEYS)).groupBy().pivot("key", HEADER_KEYS)
-              .agg(F.first("value")).withColumn("_one", F.lit(1)))
+    header = clinic_header(t.clinic_settings)
     plans = with_patient(t.treatment_plans, t.patients, with_phone=True).withColumn("_one", F.lit(1))
     rows = plans.join(F.broadcast(header), "_one", "left")
     return rows.select(
@@ -224,6 +223,31 @@ def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(k) for k in HEADER_KEYS])
 
 
+def clinic_header(settings: DataFrame) -> DataFrame:
+    """The header settings as one row (a fixed set of option keys), with a constant join key."""
+    return (settings.filter(F.col("key").isin(*HEADER_KEYS)).groupBy().pivot("key", HEADER_KEYS)
+            .agg(F.first("value")).withColumn("_one", F.lit(1)))
+
+
+def receipt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed receipt of every payment of a known patient: receipt number, payer, amount as text,
+    dates, method label, the plan it pays (if any) and the clinic header settings."""
+    t = Tables(spark, data_dir)
+    pays = with_patient(t.payments, t.patients, with_phone=True)
+    plans = t.treatment_plans.select(F.col("id").alias("_plan"), F.col("description").alias("plan_description"))
+    rows = pays.join(plans, pays.treatment_plan_id == plans._plan, "left").withColumn("_one", F.lit(1))
+    rows = rows.join(F.broadcast(clinic_header(t.clinic_settings)), "_one", "left")
+    method = (F.when(F.col("payment_method") == "cash", F.lit(text.LEDGER_METHOD_AR["cash"]))
+              .when(F.col("payment_method") == "card", F.lit(text.LEDGER_METHOD_AR["card"]))
+              .otherwise(F.lit(text.LEDGER_METHOD_AR["transfer"])))
+    return rows.select(
+        F.col("id").alias("payment_id"), F.col("id").cast("string").alias("receipt_no"), "patient_id",
+        F.col("patient_name").alias("full_name"), F.col("patient_phone").alias("phone"),
+        text.money_text(F.col("amount")).alias("amount_text"), "payment_date",
+        F.coalesce(iso_minute_text(F.col("created_at")), F.col("payment_date")).alias("issued_at"),
+        method.alias("method_label"), "treatment_plan_id", "plan_description", *[F.col(k) for k in HEADER_KEYS])
+
+
 PLANS_WITH_NAMES_SQL = """
 SELECT row_number() OVER (ORDER BY t.created_at DESC NULLS LAST, t.id DESC) AS list_pos, t.id AS plan_id,
        t.patient_id, p.full_name AS patient_name, t.description, t.total_cost, t.amount_paid,
@@ -380,3 +404,26 @@ SELECT t.id AS plan_id, CASE WHEN length(CAST(t.id AS VARCHAR)) >= 4 THEN CAST(t
        h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.currency_symbol
 FROM treatment_plans t JOIN patients p ON p.id = t.patient_id CROSS JOIN h
 """
+
+RECEIPT_DOCUMENTS_SQL = """
+WITH h AS (
+  SELECT max(value) FILTER (WHERE key = 'clinic_name') AS clinic_name,
+         max(value) FILTER (WHERE key = 'clinic_doctor') AS clinic_doctor,
+         max(value) FILTER (WHERE key = 'clinic_address') AS clinic_address,
+         max(value) FILTER (WHERE key = 'clinic_phone') AS clinic_phone,
+         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,
+         max(value) FILTER (WHERE key = 'currency_symbol') AS currency_symbol
+  FROM clinic_settings
+)
+SELECT y.id AS payment_id, CAST(y.id AS VARCHAR) AS receipt_no, y.patient_id, p.full_name, p.phone,
+       CASE WHEN y.amount = floor(y.amount) THEN format('{:,}', CAST(y.amount AS BIGINT))
+            ELSE format('{:,.2f}', y.amount) END AS amount_text,
+       y.payment_date, coalesce(strftime(y.created_at, '%Y-%m-%d %H:%M'), y.payment_date) AS issued_at,
+       CASE WHEN y.payment_method = 'cash' THEN 'نقدي' WHEN y.payment_method = 'card' THEN 'بطاقة'
+            ELSE 'تحويل بنكي' END AS method_label,
+       y.treatment_plan_id, t.description AS plan_description,
+       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.currency_symbol
+FROM payments y JOIN patients p ON p.id = y.patient_id
+LEFT JOIN treatment_plans t ON t.id = y.treatment_plan_id
+CROSS JOIN h
+"""
