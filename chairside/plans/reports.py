@@ -41,11 +41,26 @@ def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
          money_sum0(F.col("active_rem")).alias("active_remaining")])
 
 
+def day_text_range(lo: dt.date | None = None, hi: dt.date | None = None) -> Column:
+    """Text bounds on ``payment_date`` that every valid day in [lo, hi) satisfies.
+
+    A valid stored day is exactly 'yyyy-MM-dd', whose text order is the date order, so these
+    bounds keep every row the date check keeps; being plain comparisons on the stored column they
+    reach the Parquet scan and let row-group statistics skip the rest of the history.
+    """
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("payment_date") >= lo.isoformat())
+    if hi is not None:
+        cond = cond & (F.col("payment_date") < hi.isoformat())
+    return cond
+
+
 def monthly_income_of(payments: DataFrame, n: int, as_of: dt.date) -> DataFrame:
     """Income per 'yyyy-MM' over payments dated on or after ``as_of`` minus ``n`` months."""
     start = months_back(as_of, n)
     day = strict_day(F.col("payment_date"))
-    return (payments.select(day.alias("day"), "amount")
+    return (payments.filter(day_text_range(start)).select(day.alias("day"), "amount")
             .filter(F.col("day") >= F.lit(start))
             .groupBy(month_key(F.col("day")).alias("month"))
             .agg(money_sum(F.col("amount")).alias("total")))
@@ -111,8 +126,9 @@ def dashboard_chart_labels(spark: SparkSession, data_dir: str, n: int = 6, as_of
 def income_of_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, month: int = 11) -> DataFrame:
     """Total income of one calendar month."""
     day = strict_day(F.col("payment_date"))
-    pays = Tables(spark, data_dir).payments.select(day.alias("day"), "amount").filter(
-        (F.year("day") == year) & (F.month("day") == month))
+    first = dt.date(year, month, 1)
+    pays = (Tables(spark, data_dir).payments.filter(day_text_range(first, months_back(first, -1)))
+            .select(day.alias("day"), "amount").filter((F.year("day") == year) & (F.month("day") == month)))
     return pays.agg(F.lit(year).alias("year"), F.lit(month).alias("month"), money_sum0(F.col("amount")).alias("total"))
 
 
@@ -129,8 +145,10 @@ def income_change(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DA
     this_m = as_of.strftime("%Y-%m")
     last_m = months_back(as_of, 1).strftime("%Y-%m")
     day = strict_day(F.col("payment_date"))
-    pays = Tables(spark, data_dir).payments.select(month_key(day).alias("m"), "amount").filter(
-        F.col("m").isin(this_m, last_m))
+    lo = months_back(as_of, 1).replace(day=1)
+    hi = months_back(as_of.replace(day=1), -1)
+    pays = (Tables(spark, data_dir).payments.filter(day_text_range(min(lo, as_of.replace(day=1)), hi))
+            .select(month_key(day).alias("m"), "amount").filter(F.col("m").isin(this_m, last_m)))
     sums = pays.agg(money_sum0(F.when(F.col("m") == this_m, F.col("amount"))).alias("this_income"),
                     money_sum0(F.when(F.col("m") == last_m, F.col("amount"))).alias("last_income"))
     diff = F.col("this_income") - F.col("last_income")

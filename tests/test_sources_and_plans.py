@@ -58,6 +58,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
     df = reports.monthly_income(spark, sf001)
     text = plan_text(df)
     assert "ReadSchema: struct<amount:double,payment_date:string>" in text
+    assert "GreaterThanOrEqual(payment_date,2025-12-24)" in text
 
 
 def test_payment_numbering_has_no_single_partition_window(spark, sf001):
