@@ -169,14 +169,22 @@ def round_half_even(x: Column, digits: int) -> Column:
 
 
 def top_payers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` patients who paid most; patients with nothing paid are then left out."""
+    """The ``k`` patients who paid most; patients with nothing paid are then left out.
+
+    Ranking every patient (zero for those without payments) and then dropping totals of zero or
+    less gives the same rows as ranking only the patients with a positive total, so payments are
+    summed per patient (map-side partial sums), kept for existing patients by a semi join on ids,
+    ranked, and only the ``k`` winners are joined to their names.
+    """
     t = Tables(spark, data_dir)
-    paid = t.payments.groupBy(F.col("patient_id").alias("_pid")).agg(money_sum(F.col("amount")).alias("_paid"))
-    people = t.patients.select(F.col("id").alias("patient_id"), "full_name")
-    rows = people.join(paid, people.patient_id == paid._pid, "left").select(
-        "patient_id", "full_name", F.coalesce("_paid", F.lit(0.0)).alias("total_paid"))
-    top = rank_top(rows, [F.col("total_paid").desc(), F.col("patient_id").asc()], k)
-    return top.filter(F.col("total_paid") > 0).select("rank", "patient_id", "full_name", "total_paid")
+    paid = (t.payments.groupBy("patient_id").agg(money_sum(F.col("amount")).alias("total_paid"))
+            .filter(F.col("total_paid") > 0))
+    ids = t.patients.select(F.col("id").alias("_pid"))
+    paid = paid.join(ids, paid.patient_id == ids._pid, "left_semi")
+    top = rank_top(paid, [F.col("total_paid").desc(), F.col("patient_id").asc()], k)
+    names = t.patients.select(F.col("id").alias("_nid"), "full_name")
+    rows = top.join(names, top.patient_id == names._nid, "left")
+    return rows.select("rank", "patient_id", "full_name", "total_paid")
 
 
 def top_debtors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -91,3 +91,20 @@ def test_dossier_pages_every_list(spark, sf001):
         f"WHERE patient_id IN (SELECT id FROM read_parquet('{sf001}/patients.parquet')) GROUP BY 1").fetchall()
     for pid, n in expect_rx:
         assert len(rx[pid]) == len(set(rx[pid])) == n
+
+
+def test_top_payers_edge_rows(spark, scratch):
+    import datetime as dt
+    # Made-up patients and payments covering ties, refunds, zero totals and a missing patient.
+    patients = spark.createDataFrame(
+        [(i, f"P{i}", "07", 1 if i == 5 else 0, dt.datetime(2024, 1, 1)) for i in range(1, 7)],
+        "id bigint, full_name string, phone string, is_deleted int, created_at timestamp_ntz")
+    payments = spark.createDataFrame(
+        [(i, p, a, dt.datetime(2024, 1, 1)) for i, p, a in
+         [(1, 2, 100.0), (2, 1, 60.0), (3, 1, 40.0), (4, 3, -50.0), (5, 9, 1000.0), (6, 4, 0.0), (7, 5, 0.25)]],
+        "id bigint, patient_id bigint, amount double, created_at timestamp_ntz")
+    patients.write.parquet(f"{scratch}/patients.parquet")
+    payments.write.parquet(f"{scratch}/payments.parquet")
+    got = [(r["rank"], r.patient_id, r.total_paid) for r in reports.top_payers(spark, scratch).orderBy("rank").collect()]
+    assert got == [(1, 1, 100.0), (2, 2, 100.0), (3, 5, 0.25)]
+    assert [r.patient_id for r in reports.top_payers(spark, scratch, k=1).collect()] == [1]
