@@ -187,15 +187,23 @@ def top_payers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return rows.select("rank", "patient_id", "full_name", "total_paid")
 
 
+def winners_with_names(totals: DataFrame, patients: DataFrame, order: list, k: int, with_phone: bool) -> DataFrame:
+    """Top ``k`` of per-patient ``totals`` (column patient_id) among existing patients, with the
+    stored name (and phone) joined to the ``k`` winners only."""
+    ids = patients.select(F.col("id").alias("_pid"))
+    known = totals.join(ids, totals.patient_id == ids._pid, "left_semi")
+    top = rank_top(known, order, k)
+    cols = [F.col("id").alias("_nid"), "full_name"] + (["phone"] if with_phone else [])
+    names = patients.select(*cols)
+    return top.join(names, top.patient_id == names._nid, "left").drop("_nid")
+
+
 def top_debtors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` patients owing most on active plans."""
     t = Tables(spark, data_dir)
     owed = (t.treatment_plans.filter((F.col("status") == "active") & (F.col("total_cost") - F.col("amount_paid") > 0))
-            .groupBy(F.col("patient_id").alias("_pid"))
-            .agg(money_sum(F.col("total_cost") - F.col("amount_paid")).alias("remaining")))
-    people = t.patients.select(F.col("id").alias("patient_id"), "full_name", "phone")
-    rows = owed.join(people, owed._pid == people.patient_id, "inner")
-    top = rank_top(rows, [F.col("remaining").desc(), F.col("patient_id").asc()], k)
+            .groupBy("patient_id").agg(money_sum(F.col("total_cost") - F.col("amount_paid")).alias("remaining")))
+    top = winners_with_names(owed, t.patients, [F.col("remaining").desc(), F.col("patient_id").asc()], k, True)
     return top.select("rank", "patient_id", "full_name", "phone", "remaining")
 
 

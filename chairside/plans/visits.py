@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chairside.functions import text
 from chairside.functions.dates import strict_day, weekday0
-from chairside.operators.numbering import global_position, rank_top
-from chairside.plans.reports import round_half_even
+from chairside.operators.numbering import global_position
+from chairside.plans.reports import round_half_even, winners_with_names
 from chairside.sources.tables import Tables
 
 # The day the schedule job shows unless told otherwise.
@@ -102,11 +102,9 @@ def completed_live_visits(appointments: DataFrame) -> DataFrame:
 def top_visitors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` patients with the most completed live visits and their latest visit date."""
     t = Tables(spark, data_dir)
-    visits = (completed_live_visits(t.appointments).groupBy(F.col("patient_id").alias("_pid"))
+    visits = (completed_live_visits(t.appointments).filter(F.col("patient_id").isNotNull()).groupBy("patient_id")
               .agg(F.count(F.lit(1)).alias("visit_count"), F.max("appointment_date").alias("last_visit")))
-    people = t.patients.select(F.col("id").alias("patient_id"), "full_name", "phone")
-    rows = visits.join(people, visits._pid == people.patient_id, "inner")
-    top = rank_top(rows, [F.col("visit_count").desc(), F.col("patient_id").asc()], k)
+    top = winners_with_names(visits, t.patients, [F.col("visit_count").desc(), F.col("patient_id").asc()], k, True)
     return top.select("rank", "patient_id", "full_name", "phone", "visit_count", "last_visit")
 
 
