@@ -95,6 +95,25 @@ def busy_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("dow", "cnt", ((F.col("cnt") == top) & (top > 0)).alias("busiest"))
 
 
+def visit_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live appointments per weekday (0 = Sunday) and starting hour, every one of the 7 x 24 cells
+    present, for planning staff. Counted are appointments with a real 'yyyy-MM-dd' date and a time
+    'H:MM' or 'HH:MM' whose hour is 0..23."""
+    appts = live_appointments(Tables(spark, data_dir).appointments)
+    parts = F.split(F.col("appointment_time"), ":", -1)
+    hour = text.whole_number(parts.getItem(0))
+    valid = (F.size(parts) >= 2) & hour.between(0, 23)
+    counts = (appts.select(weekday0(strict_day(F.col("appointment_date"))).alias("_dow"),
+                           F.when(valid, hour).cast("int").alias("_hour"))
+              .filter(F.col("_dow").isNotNull() & F.col("_hour").isNotNull())
+              .groupBy("_dow", "_hour").agg(F.count(F.lit(1)).alias("_cnt")))
+    # The 168 weekday-hour cells: a fixed grid, and the counts joined to it have at most 168 rows.
+    grid = spark.range(7 * 24).select((F.col("id") / 24).cast("int").alias("dow"), (F.col("id") % 24).cast("int")
+                                      .alias("hour"))
+    rows = grid.join(F.broadcast(counts), (grid.dow == counts._dow) & (grid.hour == counts._hour), "left")
+    return rows.select("dow", "hour", F.coalesce("_cnt", F.lit(0)).cast("bigint").alias("cnt"))
+
+
 def completed_live_visits(appointments: DataFrame) -> DataFrame:
     return appointments.filter((F.col("status") == "completed") & (F.col("is_deleted") == 0))
 
@@ -207,3 +226,20 @@ SELECT count(*) FILTER (WHERE status = 'completed') AS completed, count(*) AS to
             AS BIGINT) ELSE 0 END AS pct
 FROM appointments WHERE is_deleted = 0
 """
+
+VISIT_LOAD_BY_HOUR_SQL = """
+WITH a AS (
+  SELECT CAST(dayofweek(CAST(appointment_date AS DATE)) AS INTEGER) AS dow, string_split(appointment_time, ':') AS parts
+  FROM appointments
+  WHERE is_deleted = 0 AND regexp_full_match(appointment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(appointment_date, '%Y-%m-%d') IS NOT NULL
+), h AS (
+  SELECT dow, CASE WHEN len(parts) >= 2 AND regexp_full_match(trim(parts[1], ' \t\n\r'), '[+-]?[0-9]+')
+                   THEN TRY_CAST(trim(parts[1], ' \t\n\r') AS BIGINT) END AS hour
+  FROM a
+), c AS (
+  SELECT dow, CAST(hour AS INTEGER) AS hour, count(*) AS cnt FROM h WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2
+)
+SELECT CAST(g.i // 24 AS INTEGER) AS dow, CAST(g.i % 24 AS INTEGER) AS hour, coalesce(c.cnt, 0) AS cnt
+FROM range(168) g(i) LEFT JOIN c ON c.dow = g.i // 24 AND c.hour = g.i % 24
+"""
