@@ -84,10 +84,10 @@ def register_patients(spark: SparkSession, data_dir: str, state_dir: str | None
     publish(cleaned.filter(F.col("reason").isNotNull()).select("entry_id", F.lit(REGISTRATION_REJECT).alias("reason")),
             f"{run}/rejected")
     added = publish(register(patients, cleaned), f"{run}/registered")
-    new_rows = added.select(F.col("patient_id").alias("id"), *_columns("patients")[1:4], "date_of_birth", "gender",
-                            "address", "notes", "is_deleted", F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
-                            "created_at")
-    publish(patients.unionByName(new_rows.select(*_columns("patients"))), f"{run}/patients")
+    new_rows = (added.withColumnRenamed("patient_id", "id")
+                .withColumn("deleted_at", F.lit(None).cast("timestamp_ntz"))
+                .select(*_columns("patients")))
+    publish(patients.unionByName(new_rows), f"{run}/patients")
     append(new_rows.join(added.select(F.col("patient_id").alias("id"), "entry_id"), "id"), done_dir)
     return added
 

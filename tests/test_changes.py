@@ -197,3 +197,12 @@ def test_appointment_changes_apply_in_order(spark):
     assert (got[2].patient_id, got[2].notes, got[2].is_deleted) == (7, "again", 0)
     assert (got[3].is_deleted, got[3].deleted_at, got[3].appointment_time) == (0, None, "11:00")
     assert (got[10].status, got[10].guest_name, got[10].is_deleted) == ("completed", "Walk-in", 0)
+
+
+def test_registration_rerun_adds_nobody_twice(spark, sf0001, scratch):
+    first = changes.register_patients(spark, sf0001, f"{scratch}/state")
+    n = first.count()
+    assert n > 0 and first.select("patient_id").distinct().count() == n
+    again = changes.register_patients(spark, sf0001, f"{scratch}/state")
+    assert again.count() == 0
+    assert spark.read.parquet(f"{scratch}/state/registered").count() == n
