@@ -96,9 +96,12 @@ def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, pati
     """Post a batch of payment forms against the state kept in ``state_dir``.
 
     ``state_dir/posted`` holds every payment this job appended (with its entry id), so entries
-    already posted by an earlier run are skipped and new ids continue after the largest used.
+    already posted by an earlier run are skipped. The balance and status of each plan a run
+    touches are recomputed from all its posted entries against ``plans`` (the table before any
+    posting), so entries of later runs that were submitted earlier still count in submission
+    order; the run's snapshot is the previous run's snapshot with those plans replaced.
     """
-    posted_dir = f"{state_dir}/posted"
+    posted_dir, snapshots = f"{state_dir}/posted", f"{state_dir}/snapshots"
     already = spark.read.parquet(posted_dir) if path_exists(spark, posted_dir) else None
     classified = classify_entries(entries, patients, plans)
     if already is not None:
@@ -110,15 +113,29 @@ def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, pati
     accepted = classified.filter(F.col("reason").isNull())
     base = payment_id_base(spark, payments, state_dir)
     append(new_payments(accepted, base).withColumn("run", F.lit(run_id)), posted_dir, ["run"])
-    added = spark.read.parquet(posted_dir).filter(F.col("run") == run_id).drop("run")
-    updates = publish(plan_updates(accepted, plans), f"{out}/plan_updates")
-    cols = plans.columns
+    ledger = spark.read.parquet(posted_dir)
+    added = ledger.filter(F.col("run") == run_id).drop("run")
+    touched = added.filter(F.col("treatment_plan_id").isNotNull()).select(
+        F.col("treatment_plan_id").alias("_t")).distinct()
+    history = (ledger.join(touched, ledger.treatment_plan_id == touched._t, "left_semi")
+               .select("treatment_plan_id", "entry_id", F.col("created_at").alias("submitted_at"),
+                       F.col("amount").cast(MONEY).alias("amount")))
+    updates = publish(plan_updates(history, plans), f"{out}/plan_updates")
+    previous = None
+    if path_exists(spark, snapshots):
+        last = spark.read.parquet(snapshots).orderBy(F.col("seq").desc()).first()
+        previous, seq = spark.read.parquet(last["path"]), last["seq"] + 1
+    else:
+        seq = 1
+    current = previous if previous is not None else plans
     u = updates.select(F.col("plan_id").alias("_id"), F.col("amount_paid").alias("_paid"), F.col("status").alias("_st"))
-    snapshot = plans.join(u, plans.id == u._id, "left").select(
+    snapshot = current.join(u, current.id == u._id, "left").select(
         *[F.coalesce("_paid", "amount_paid").alias(c) if c == "amount_paid"
-          else F.coalesce("_st", "status").alias(c) if c == "status" else F.col(c) for c in cols])
-    publish(snapshot, f"{out}/treatment_plans")
-    return Posting(updates, added, rejects, f"{out}/treatment_plans")
+          else F.coalesce("_st", "status").alias(c) if c == "status" else F.col(c) for c in current.columns])
+    path = f"{out}/treatment_plans"
+    publish(snapshot, path)
+    append(spark.createDataFrame([(seq, run_id, path)], "seq bigint, run_id string, path string"), snapshots)
+    return Posting(updates, added, rejects, path)
 
 
 def post_payment_entries(spark: SparkSession, data_dir: str, state_dir: str | None = None,

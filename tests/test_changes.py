@@ -206,3 +206,17 @@ def test_registration_rerun_adds_nobody_twice(spark, sf0001, scratch):
     again = changes.register_patients(spark, sf0001, f"{scratch}/state")
     assert again.count() == 0
     assert spark.read.parquet(f"{scratch}/state/registered").count() == n
+
+
+def test_posting_in_two_runs_equals_one_run(spark, scratch):
+    patients, plans, payments = tables(spark)
+    all_entries = entries(spark)
+    late = all_entries.filter(F.col("entry_id").isin(2, 4, 14))  # arrive in the second run
+    first = all_entries.join(late.select("entry_id"), "entry_id", "left_anti")
+    postings.post_entries(spark, first, plans, patients, payments, f"{scratch}/two", "r1")
+    second = postings.post_entries(spark, all_entries, plans, patients, payments, f"{scratch}/two", "r2")
+    once = postings.post_entries(spark, all_entries, plans, patients, payments, f"{scratch}/one", "r1")
+    final_two = {r.id: (r.amount_paid, r.status) for r in spark.read.parquet(second.plans_snapshot).collect()}
+    final_one = {r.id: (r.amount_paid, r.status) for r in spark.read.parquet(once.plans_snapshot).collect()}
+    assert final_two == final_one
+    assert {r.plan_id for r in second.plans.collect()} == {10, 11, 14}
