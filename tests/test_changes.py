@@ -220,3 +220,23 @@ def test_posting_in_two_runs_equals_one_run(spark, scratch):
     final_one = {r.id: (r.amount_paid, r.status) for r in spark.read.parquet(once.plans_snapshot).collect()}
     assert final_two == final_one
     assert {r.plan_id for r in second.plans.collect()} == {10, 11, 14}
+
+
+def test_posting_random_batches_equal_one_by_one(spark, scratch):
+    import random
+    rnd = random.Random(2027)
+    patients, plans, payments = tables(spark)
+    plan_rows = [tuple(r) for r in plans.collect()]
+    owner = {p[0]: p[1] for p in plan_rows}
+    for trial in range(3):
+        rows = []
+        for i in range(1, 41):
+            plan = rnd.choice([10, 11, 12, 14, None])
+            pid = owner.get(plan, 2) if plan is not None else 2
+            amount = str(rnd.choice([-150, -20, 0, 15, 40, 75, 200, 330]))
+            at = T0 + dt.timedelta(days=rnd.randint(0, 3), minutes=rnd.randint(0, 5))
+            rows.append((i, pid, plan, amount, "2026-12-01", "cash", None, at))
+        batch = spark.createDataFrame(rows, ENTRY_SCHEMA)
+        got = postings.post_entries(spark, batch, plans, patients, payments, f"{scratch}/t{trial}", "r")
+        result = {r.plan_id: (r.amount_paid, r.status, r.posted_entries) for r in got.plans.collect()}
+        assert result == one_by_one(plan_rows, rows), trial
