@@ -240,3 +240,50 @@ def test_posting_random_batches_equal_one_by_one(spark, scratch):
         got = postings.post_entries(spark, batch, plans, patients, payments, f"{scratch}/t{trial}", "r")
         result = {r.plan_id: (r.amount_paid, r.status, r.posted_entries) for r in got.plans.collect()}
         assert result == one_by_one(plan_rows, rows), trial
+
+
+def test_appointment_changes_random_equal_sequential(spark):
+    import random
+    rnd = random.Random(7)
+    cols = ("id bigint, patient_id bigint, appointment_date string, appointment_time string, duration_minutes int, "
+            "status string, notes string, guest_name string, guest_phone string, is_deleted int, "
+            "deleted_at timestamp_ntz")
+    fields = ["patient_id", "appointment_date", "appointment_time", "duration_minutes", "status", "notes",
+              "guest_name", "guest_phone"]
+    now = dt.datetime(2026, 12, 31, 12)
+    for trial in range(3):
+        base = {i: dict(zip(["id"] + fields + ["is_deleted", "deleted_at"],
+                            [i, i, "2027-01-0%d" % i, "09:00", 30, "scheduled", None, None, None, i % 2,
+                             T0 if i % 2 else None])) for i in range(1, 5)}
+        changes_rows = []
+        for n in range(25):
+            op = rnd.choice(["insert", "update", "status", "soft_delete", "restore", "delete"])
+            vals = [rnd.randint(1, 9), "2027-02-%02d" % rnd.randint(1, 28), "10:%02d" % rnd.randint(0, 59),
+                    rnd.choice([15, 30]), rnd.choice(["scheduled", "completed", "cancelled"]), f"n{n}", None, None]
+            changes_rows.append((op, rnd.randint(1, 7), T0 + dt.timedelta(minutes=n), *vals))
+        state = {k: dict(v) for k, v in base.items()}
+        for op, i, _, *vals in changes_rows:
+            new = dict(zip(fields, vals))
+            if op == "insert":
+                state[i] = {"id": i, **new, "is_deleted": 0, "deleted_at": None} if i not in state else {
+                    **state[i], **new, "is_deleted": 0, "deleted_at": None}
+            elif i not in state:
+                continue
+            elif op == "update":
+                state[i].update(new)
+            elif op == "status":
+                state[i]["status"] = new["status"]
+            elif op == "soft_delete":
+                state[i].update(is_deleted=1, deleted_at=now)
+            elif op == "restore":
+                state[i].update(is_deleted=0, deleted_at=None)
+            elif op == "delete":
+                del state[i]
+        appts = spark.createDataFrame([tuple(v[c] for c in ["id"] + fields + ["is_deleted", "deleted_at"])
+                                       for v in base.values()], cols)
+        ch = spark.createDataFrame(changes_rows, "op string, id bigint, changed_at timestamp_ntz, patient_id bigint, "
+                                                 "appointment_date string, appointment_time string, "
+                                                 "duration_minutes int, status string, notes string, "
+                                                 "guest_name string, guest_phone string")
+        got = {r.id: r.asDict() for r in changes.apply_appointment_changes(appts, ch, now).collect()}
+        assert got == state, trial
