@@ -2,7 +2,8 @@
 
 The template language has text, ``{{ expression }}``, ``{% for x in list %}``, ``{% if %}``, ``{% elif %}``, ``{% else %}``
 and ``{% generation %}``, each block closed by ``{% end... %}``. Expressions are sandboxed: names, keys (``message.role``),
-constants, ``+``, comparisons, ``and``/``or``/``not`` and filters (``x | escape``); nothing else can be called or reached.
+constants, ``+``, comparisons, ``and``/``or``/``not`` and filters (``x | escape``, applied after any ``+``); nothing else can
+be called or reached.
 A template becomes a syntax tree, constant parts are folded, and the tree becomes Python closures that give their output
 piece by piece, so a conversation of any length is rendered while its turns stream through a task.
 

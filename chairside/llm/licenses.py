@@ -5,7 +5,7 @@ cluster of such runs, text and template are aligned: words that occur once in bo
 subsequence of anchors is kept, and the gaps between them are aligned in turn. The share of the template's words that
 are matched is its coverage. Small changes, inserted names and reflowed lines cost little coverage.
 
-A place goes to the template with the best coverage; of equal ones to the longer, then to the first by name. Words are
+A place goes to the template of which most words are matched; of equal ones to the better covered, then to the first by name. Words are
 runs of letters and digits with A-Z lower-cased. Null texts hold nothing. Each row is judged by itself.
 """
 
@@ -129,9 +129,9 @@ class _Templates:
                 matched = align(words[lo:hi], template)
                 coverage = len(matched) / len(template)
                 if coverage >= min_coverage:
-                    places.append((-coverage, -len(template), self.names[t], lo + matched[0][0], lo + matched[-1][0] + 1))
+                    places.append((-len(matched), -coverage, self.names[t], lo + matched[0][0], lo + matched[-1][0] + 1))
         taken: list[dict] = []
-        for coverage, _, name, start, end in sorted(places):
+        for _, coverage, name, start, end in sorted(places):
             if all(end <= p["start"] or p["end"] <= start for p in taken):
                 taken.append({"license": name, "start": start, "end": end, "coverage": -coverage})
         return sorted(taken, key=lambda p: p["start"])

@@ -3,7 +3,7 @@
 Patterns find assignments of secrets, cloud access keys and long hexadecimal strings, which are always reported,
 and further long strings that mix letters and digits at random. Each value is then judged by the whole corpus: its hash is
 counted over distinct owners (column ``source``). A value that several owners share is an example out of a manual or a
-tutorial; one that a single owner has looks live. Further strings are reported only if they look live.
+tutorial; one that a single owner has looks live, unless it has too few different characters to be a secret. Further strings are reported only if they look live.
 
 Only hashes and positions of candidates leave the scan. They are counted per owner before owners are counted, so a
 value copied into a third of all documents makes no large group.
@@ -27,13 +27,14 @@ from chairside.llm.words import slices
 MAX_OWNERS_OF_LIVE = 1
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
+MIN_CHARACTERS = 5
 MASK = "[SECRET]"
 
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{24,}")
-_CANDIDATES = "array<struct<start:long,rank:int,end:long,from:long,value:long>>"
+_CANDIDATES = "array<struct<start:long,rank:int,end:long,from:long,value:long,varied:boolean>>"
 
 
 def _looks_random(value: str) -> bool:
@@ -42,8 +43,9 @@ def _looks_random(value: str) -> bool:
     return {"d", "u", "l"} <= set(kinds) and 3 * sum(a != b for a, b in zip(kinds, kinds[1:])) >= len(value)
 
 
-def candidates(text: str) -> list[tuple[int, int, int, int, int]]:
-    """Spans in code points: start, rank of the kind, end, start of the secret value and hash of the value."""
+def candidates(text: str) -> list[tuple[int, int, int, int, int, bool]]:
+    """Spans in code points: start, rank of the kind, end, start of the secret value, hash of the value and whether the value has
+    at least ``MIN_CHARACTERS`` different characters."""
     spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
@@ -51,12 +53,12 @@ def candidates(text: str) -> list[tuple[int, int, int, int, int]]:
     spans += [(m.start(), 3, m.end(), m.start()) for m in RANDOM.finditer(text)
               if _looks_random(m.group()) and not any(a < m.end() and m.start() < b for a, b in covered)]
     digest = lambda s: int.from_bytes(hashlib.blake2b(text[s[3]:s[2]].encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-    return sorted((*s, digest(s)) for s in spans)
+    return sorted((*s, digest(s), len(set(text[s[3]:s[2]])) >= MIN_CHARACTERS) for s in spans)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ("start", "rank", "end", "from", "value")
-    kind = pa.list_(pa.struct([(n, pa.int32() if n == "rank" else pa.int64()) for n in names]))
+    kinds = {"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "from": pa.int64(), "value": pa.int64(), "varied": pa.bool_()}
+    names, kind = list(kinds), pa.list_(pa.struct(list(kinds.items())))
     for batch in slices(batches, "text"):
         found = [[dict(zip(names, c)) for c in candidates(t or "")] for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "row_key")), pa.array(found, kind)],
@@ -74,7 +76,7 @@ def find_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE) ->
               .groupBy("value").agg(F.count("*").alias("owners")))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("c.rank") + 1)
     judged = (each.join(owners, each.c.value == owners.value)
-              .withColumn("live", F.col("owners") <= max_owners)
+              .withColumn("live", (F.col("owners") <= max_owners) & F.col("c.varied"))
               .where(F.col("live") | (F.col("c.rank") < len(BASE_KINDS)))
               .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct(
                   "c.start", "c.rank", "c.end", "c.from", kind.alias("kind"), "owners", "live"))).alias("secrets")))
