@@ -15,7 +15,10 @@ EN_DASH_SEP = " – "  # separator between name, dosage and frequency (U+2013)
 
 def drug_elements(drugs: Column) -> Column:
     """array<struct<is_object, name, dosage, frequency>> of a stored drug list (empty when none)."""
-    v = F.try_parse_json(drugs)
+    # The parser stops at the end of the first value. With a value behind it, text that goes on after it is no JSON.
+    both = F.try_parse_json(F.concat(F.lit("["), drugs, F.lit(',"end"]')))
+    closed = F.try_variant_get(both, "$[1]", "string") == "end"
+    v = F.when(closed & F.try_variant_get(both, "$[2]", "variant").isNull(), F.try_parse_json(drugs))
     shape = F.schema_of_variant(v)
 
     def element(e: Column) -> Column:

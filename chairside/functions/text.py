@@ -116,7 +116,7 @@ def lenient_int(text: Column) -> Column:
     """A text read as an integer, decimals truncated toward zero, anything else 0."""
     t = latin_digits(ustrip(text))
     as_int = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-    as_dec = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double").cast("bigint"))
+    as_dec = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double").try_cast("bigint"))
     return F.coalesce(as_int, as_dec, F.lit(0).cast("bigint"))
 
 

@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairside.operators.money import money_sum0
+
 
 def collectable(plans: DataFrame) -> DataFrame:
     """Plans that can fall behind: status exactly 'active', instalments, and a positive balance."""
@@ -57,5 +59,5 @@ def severity(days_late):
 def overdue_totals(rows: DataFrame, heavy_months: int = 3) -> DataFrame:
     """Plan count, overdue money and the number of plans ``heavy_months`` or more behind."""
     return rows.agg(F.count(F.lit(1)).alias("plan_count"),
-                    F.coalesce(F.sum("overdue_amount"), F.lit(0.0)).alias("total_overdue"),
+                    money_sum0(F.col("overdue_amount")).alias("total_overdue"),
                     F.count_if(F.col("overdue_months") >= heavy_months).alias("heavy_count"))

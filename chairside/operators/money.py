@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 
 def money_sum(c: Column) -> Column:
-    """Exact sum of amounts held to the cent, as a double.
+    """Exact sum of amounts, as a double.
 
-    Each amount is taken as whole cents (a long), so the sum is exact and independent of the
-    order partial sums are combined in; the double is formed once at the end.
+    Amounts are summed as decimals with ten places, so parts of a cent count, the sum does not depend
+    on the order partial sums are combined in, and totals have room for 28 digits before the point. The
+    double is formed once at the end. Amounts that are no numbers are left out.
     """
-    return F.sum(F.round(c * 100).cast("bigint")) / F.lit(100.0)
+    return F.sum(c.try_cast("decimal(38,10)")).cast("double")
 
 
 def money_sum0(c: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions import text
 from chairside.operators.numbering import global_position, rank_top
+from chairside.operators.scope import by_id
 from chairside.plans.registry import ASCII_LOWER, ASCII_UPPER
 from chairside.sources.tables import Tables
 
@@ -27,6 +28,12 @@ def safe_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select("pos", "id", "username", "full_name", "role", "created_at")
 
 
+
+def staff_lookup(spark: SparkSession, data_dir: str, user_id: int = 12) -> DataFrame:
+    """One staff account by id with its JSON document, without credentials."""
+    user = by_id(Tables(spark, data_dir).staff_users, user_id).select("id", "username", "full_name", "role")
+    return user.withColumn("doc", F.to_json(F.struct(*user.columns), {"ignoreNullFields": "false"}))
+
 def staff_with_roles(users: DataFrame) -> DataFrame:
     """Staff accounts with the role label the application shows next to the user's name."""
     return users.select("id", "username", "full_name", "role", text.role_label(F.col("role")).alias("role_label"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions import text
@@ -142,9 +142,14 @@ def live_ids(patients: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_guest_details(appointments: DataFrame, people: DataFrame, detach: bool) -> tuple[DataFrame, DataFrame]:
+    """``with_guest_details`` as (all appointments, the changed ones)."""
+    marked = with_guest_details(appointments, people, detach)
+    return marked.drop("_changed"), marked.filter("_changed").drop("_changed")
+
+
+def with_guest_details(appointments: DataFrame, people: DataFrame, detach: bool) -> DataFrame:
     """Fill blank guest name and phone of the appointments of ``people`` (_pid, _name, _phone)
-    from the patient; with ``detach`` the appointment also loses its patient id.
-    Returns (all appointments, the changed ones)."""
+    from the patient; with ``detach`` the appointment also loses its patient id. ``_changed`` marks their rows."""
     rows = appointments.join(people, appointments.patient_id == people._pid, "left")
     hit = F.col("_pid").isNotNull()
     name = F.when(F.trim(F.coalesce("guest_name", F.lit(""))) != "", F.col("guest_name")).otherwise(F.col("_name"))
@@ -159,8 +164,7 @@ def keep_guest_details(appointments: DataFrame, people: DataFrame, detach: bool)
             cols.append(F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    marked = rows.select(*cols, hit.alias("_changed"))
-    return marked.drop("_changed"), marked.filter("_changed").drop("_changed")
+    return rows.select(*cols, hit.alias("_changed"))
 
 
 def restore(df: DataFrame, ids: DataFrame) -> DataFrame:
@@ -173,8 +177,8 @@ def restore(df: DataFrame, ids: DataFrame) -> DataFrame:
                          if c == "deleted_at" else F.col(c) for c in df.columns])
 
 
-def purge_patients(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, Column | None]]:
-    """Hard-delete every soft-deleted patient and cascade.
+def purge_patients(tables: dict[str, DataFrame], ids: DataFrame | None = None) -> dict[str, tuple[DataFrame, Column | None]]:
+    """Hard-delete patients and cascade: those named in ``ids``, or else every soft-deleted one.
 
     Plans, payments, tooth records and prescriptions of purged patients go; kept payments that
     pointed to a removed plan lose the link; appointments keep the patient's name and phone as
@@ -182,14 +186,17 @@ def purge_patients(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, C
     are. Returns, per table, the new table and the flag of changed kept rows.
     """
     patients = tables["patients"]
-    purged = patients.filter(F.col("is_deleted") == 1)
+    if ids is None:
+        purged, kept = patients.filter(F.col("is_deleted") == 1), patients.filter(~(F.col("is_deleted") == 1) | F.col("is_deleted").isNull())
+    else:
+        named = _ids(ids)
+        purged, kept = (patients.join(named, patients.id == named._rid, how) for how in ("left_semi", "left_anti"))
     gone = purged.select(F.col("id").alias("_gid"))
 
     def drop_purged(df: DataFrame) -> DataFrame:
         return df.join(gone, df.patient_id == gone._gid, "left_anti")
 
-    out: dict[str, tuple[DataFrame, Column | None]] = {
-        "patients": (patients.filter(~(F.col("is_deleted") == 1) | F.col("is_deleted").isNull()), None)}
+    out: dict[str, tuple[DataFrame, Column | None]] = {"patients": (kept, None)}
     plans = tables["treatment_plans"]
     removed_plans = plans.join(gone, plans.patient_id == gone._gid, "left_semi").select(F.col("id").alias("_plan"))
     out["treatment_plans"] = (drop_purged(plans), None)
@@ -201,12 +208,7 @@ def purge_patients(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, C
                        unlinked.alias("_changed"))
     out["payments"] = (pays, F.col("_changed"))
     people = purged.select(F.col("id").alias("_pid"), F.col("full_name").alias("_name"), F.col("phone").alias("_phone"))
-    appts, _ = keep_guest_details(tables["appointments"], people, detach=True)
-    changed_ids = tables["appointments"].join(people, F.col("patient_id") == F.col("_pid"), "left_semi").select(
-        F.col("id").alias("_aid"))
-    appts = appts.join(changed_ids, appts.id == changed_ids._aid, "left").withColumn(
-        "_changed", F.col("_aid").isNotNull()).drop("_aid")
-    out["appointments"] = (appts, F.col("_changed"))
+    out["appointments"] = (with_guest_details(tables["appointments"], people, detach=True), F.col("_changed"))
     out["tooth_changes"] = (drop_purged(tables["tooth_changes"]), None)
     out["prescriptions"] = (drop_purged(tables["prescriptions"]), None)
     return out
@@ -224,15 +226,35 @@ def purge_patients_cascade(spark: SparkSession, data_dir: str, out_dir: str | No
     reports = []
     for name in PURGE_TABLES:
         df, changed = result[name]
-        staged = publish(df if changed is None else df.withColumn("_changed", changed), f"{out}/staged/{name}")
-        publish(staged.select(*_columns(name)), f"{out}/{name}")
-        before = tables[name].agg(F.count(F.lit(1)).alias("_before"))
-        after = staged.agg(F.count(F.lit(1)).alias("rows_after"),
-                           (F.count_if(F.col("_changed")) if changed is not None else F.lit(0)).alias("rows_changed"))
-        reports.append(after.join(before, how="inner").select(
-            F.lit(name).alias("table_name"), "rows_after", (F.col("_before") - F.col("rows_after")).alias("rows_removed"),
-            F.col("rows_changed").cast("bigint").alias("rows_changed")))
-    return reduce(DataFrame.unionByName, reports)
+        seen = Observation()  # counted while the table is written
+        counts = [F.count(F.lit(1)).alias("rows"), (F.count_if(changed) if changed is not None else F.sum(F.lit(0))).alias("changed")]
+        publish(df.observe(seen, *counts).select(*_columns(name)), f"{out}/{name}")
+        rows = seen.get["rows"]
+        reports.append((name, rows, tables[name].count() - rows, seen.get["changed"] or 0))
+    return spark.createDataFrame(reports, "table_name string, rows_after bigint, rows_removed bigint, rows_changed bigint")
+
+
+def delete_patients(tables: dict[str, DataFrame], ids: DataFrame, out_dir: str) -> DataFrame:
+    """Delete the named patients, live or in the trash, with the cascade of ``purge_patients``; write the six tables anew.
+
+    Returns, per deleted patient, how many rows of each table went, how many kept payments lost their plan and how many
+    appointments became guest visits. Ids without a patient are passed over.
+    """
+    for name, (df, _) in purge_patients(tables, ids).items():
+        publish(df.select(*_columns(name)), f"{out_dir}/{name}")
+    named = _ids(ids)
+    gone = tables["patients"].join(named, F.col("id") == F.col("_rid"), "left_semi").select(F.col("id").alias("patient_id"))
+    plans = tables["treatment_plans"].select(F.col("id").alias("_plan"), F.col("patient_id").alias("_owner"))
+    unlinked = (tables["payments"].select(F.col("patient_id").alias("_payer"), "treatment_plan_id")
+                .join(plans, F.col("treatment_plan_id") == F.col("_plan"))
+                .join(gone.select(F.col("patient_id").alias("_gone")), F.col("_payer") == F.col("_gone"), "left_anti"))
+    owned = {"plans": tables["treatment_plans"].select("patient_id"), "payments": tables["payments"].select("patient_id"),
+             "tooth_changes": tables["tooth_changes"].select("patient_id"), "prescriptions": tables["prescriptions"].select("patient_id"),
+             "payments_unlinked": unlinked.select(F.col("_owner").alias("patient_id")),
+             "appointments_detached": tables["appointments"].select("patient_id")}
+    each = reduce(DataFrame.union, [df.select("patient_id", F.lit(name).alias("kind")) for name, df in owned.items()])
+    counts = each.groupBy("patient_id").agg(*(F.count_if(F.col("kind") == name).alias(name) for name in owned))
+    return gone.join(counts, "patient_id", "left").select("patient_id", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in owned))
 
 
 # ----------------------------------------------------------------------------- plans

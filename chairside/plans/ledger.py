@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions import text
 from chairside.functions.dates import iso_day_text, iso_minute_text
-from chairside.operators.money import only_known_patients, with_patient
+from chairside.operators.money import money_sum, only_known_patients, with_patient
 from chairside.operators.numbering import global_position, number_within, rank_top
+from chairside.operators.scope import active_plans_of, by_id
 from chairside.session import run_folder
 from chairside.sources.exports import write_delimited
+from chairside.sources.snapshots import publish
 from chairside.sources.tables import Tables
 
 
@@ -48,8 +50,11 @@ def payments_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_by_patient(payments: DataFrame, patients: DataFrame) -> DataFrame:
     """Payments of known patients with ``payment_num``: position in the patient's history by
     payment date text, then id."""
-    known = only_known_patients(payments, patients)
-    return number_within(known, ["patient_id"], "payment_date", [F.col("id")], "payment_num")
+    # Numbered before the patients are looked up: rows joined by patient would stay in one task per patient. A semi join
+    # would be moved below the numbering, an inner join stays above it.
+    numbered = number_within(payments, ["patient_id"], "payment_date", [F.col("id")], "payment_num")
+    known = patients.select(F.col("id").alias("_pid"))
+    return numbered.join(known, numbered.patient_id == known._pid, "inner").drop("_pid")
 
 
 def payment_numbers_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +65,14 @@ def payment_numbers_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_page(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """First ``k`` ledger lines by payment date and id, numbered over the whole history."""
+    """First ``k`` ledger lines by payment date and id, numbered over the whole history.
+
+    Page and numbers follow the same order, so all earlier payments of a line's patient are on the page too.
+    """
     t = Tables(spark, data_dir)
-    numbered = with_patient(number_by_patient(t.payments, t.patients), t.patients)
-    top = numbered.orderBy(F.col("payment_date").asc_nulls_first(), F.col("id").asc()).limit(k)
+    order = [F.col("payment_date").asc_nulls_first(), F.col("id").asc()]
+    top = with_patient(only_known_patients(t.payments, t.patients).orderBy(*order).limit(k), t.patients)
+    top = top.withColumn("payment_num", F.row_number().over(Window.partitionBy("patient_id").orderBy(*order)).cast("bigint"))
     return top.select(F.col("id").alias("payment_id"), "patient_id", "patient_name", "amount", "payment_date",
                       "payment_method", "payment_num")
 
@@ -86,8 +95,8 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("plan_id"), text.invoice_no(F.col("id")).alias("invoice_no"),
         iso_day_text(F.col("created_at")).alias("issued_date"))
     pays = t.payments.filter(F.col("treatment_plan_id").isNotNull())
-    linked = pays.join(plans, pays.treatment_plan_id == plans.plan_id, "inner")
-    numbered = number_within(linked, ["plan_id"], "payment_date", [F.col("id")], "payment_num")
+    numbered = number_within(pays, ["treatment_plan_id"], "payment_date", [F.col("id")], "payment_num")
+    numbered = numbered.join(plans, numbered.treatment_plan_id == plans.plan_id, "inner")
     return numbered.select("plan_id", "invoice_no", "issued_date", F.col("id").alias("payment_id"), "payment_num",
                            "amount", "payment_date",
                            text.lookup(F.col("payment_method"), text.EXPORT_METHOD_AR).alias("method_label"))
@@ -197,8 +206,70 @@ def plan_options(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("active_plans") == 1).alias("auto_selected"))
 
 
+def patient_profile_plans(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """One live patient's plans with progress, newest first, as the profile and the payment form list them."""
+    t = Tables(spark, data_dir)
+    plans = with_live_owner(t.treatment_plans.filter(F.col("patient_id") == patient_id), t.patients, patient_id)
+    plans = global_position(plans, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], "list_pos")
+    selectable = F.coalesce(F.col("status") == "active", F.lit(False))
+    options = active_plans_of(t.treatment_plans, patient_id).agg(F.count(F.lit(1)).alias("options"))
+    plans = plans.withColumn("inst_value", instalment_value()).join(F.broadcast(options), how="inner")  # one row
+    paid_count = F.when(F.col("inst_value") > 0, (F.col("amount_paid") / F.col("inst_value")).cast("bigint"))
+    pct = F.when(F.col("total_cost") > 0, F.floor(100 * F.col("amount_paid") / F.col("total_cost") + 0.5))
+    return plans.select(
+        F.col("id").alias("plan_id"), "list_pos", "description", "total_cost", "amount_paid", _remaining(), "installments_count",
+        "inst_value", F.coalesce(paid_count, F.lit(0)).cast("bigint").alias("paid_count"),
+        F.coalesce(pct, F.lit(0)).cast("bigint").alias("pct_paid"),
+        F.when(F.col("status") == "completed", F.lit(text.PLAN_COMPLETED_AR)).otherwise(F.lit(text.PLAN_ACTIVE_AR)).alias("status_label"),
+        selectable.alias("selectable"), (selectable & (F.col("options") == 1)).alias("auto_selected"))
+
+
+def patient_profile_payments(spark: SparkSession, data_dir: str, patient_id: int = 1) -> DataFrame:
+    """One live patient's payments numbered by date, as the profile lists them."""
+    t = Tables(spark, data_dir)
+    pays = with_live_owner(t.payments.filter(F.col("patient_id") == patient_id), t.patients, patient_id)
+    pays = global_position(pays, [F.col("payment_date").asc_nulls_first(), F.col("id").asc()], "payment_num")
+    return pays.select(F.col("id").alias("payment_id"), "payment_num", "treatment_plan_id", "amount", "payment_date",
+                       text.lookup(F.col("payment_method"), text.LEDGER_METHOD_AR).alias("method_label"))
+
+
+def with_live_owner(rows: DataFrame, patients: DataFrame, patient_id: int) -> DataFrame:
+    """The rows of one patient if that patient is live, else none."""
+    owner = by_id(patients, patient_id, "live").select(F.col("id").alias("_owner"))
+    return rows.join(owner, F.col("patient_id") == F.col("_owner"), "left_semi")
+
+
+def plan_lookup(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
+    """One treatment plan by id with its JSON document."""
+    plan = by_id(Tables(spark, data_dir).treatment_plans, plan_id).select(
+        "id", "patient_id", "description", "total_cost", "initial_payment", "installments_count", "amount_paid", _remaining(),
+        "status", "created_at")
+    doc = F.struct(*(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c == "created_at" else F.col(c) for c in plan.columns))
+    return plan.withColumn("doc", F.to_json(doc, {"ignoreNullFields": "false"}))
+
+
+def reconcile_plan_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every plan's paid amount recomputed from the payments linked to it, and how far the stored balance has drifted.
+
+    Plans with corrected balances are written as a new table in ``out_dir`` (by default a new folder in the shared one).
+    """
+    t = Tables(spark, data_dir)
+    paid = (t.payments.filter(F.col("treatment_plan_id").isNotNull()).groupBy(F.col("treatment_plan_id").alias("_plan"))
+            .agg(money_sum(F.col("amount")).alias("_paid"), F.count(F.lit(1)).alias("_count")))
+    ledger = F.coalesce("_paid", F.lit(0.0))
+    drift = F.round(F.coalesce("amount_paid", F.lit(0.0)) - ledger, 2)
+    rows = t.treatment_plans.join(paid, F.col("id") == F.col("_plan"), "left").withColumns(
+        {"_ledger": ledger, "_drift": drift, "_drifted": drift != 0})
+    publish(rows.select(*(F.when(F.col("_drifted"), F.col("_ledger")).otherwise(F.col(c)).alias(c) if c == "amount_paid" else F.col(c)
+                          for c in t.treatment_plans.columns)), f"{out_dir or run_folder(spark, 'reconciled')}/treatment_plans")
+    return rows.select(F.col("id").alias("plan_id"), F.col("amount_paid").alias("stored_paid"), F.col("_ledger").alias("ledger_paid"),
+                       F.coalesce("_count", F.lit(0)).cast("bigint").alias("payment_count"), F.col("_drift").alias("drift"),
+                       F.col("_drifted").alias("drifted"))
+
+
 # Settings printed in the header of invoices and receipts.
-HEADER_KEYS = ["clinic_name", "clinic_doctor", "clinic_address", "clinic_phone", "clinic_email", "currency_symbol"]
+HEADER_KEYS = ["clinic_name", "clinic_doctor", "clinic_address", "clinic_phone", "clinic_email", "clinic_hours",
+               "currency_symbol"]
 
 
 def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,3 +498,32 @@ FROM payments y JOIN patients p ON p.id = y.patient_id
 LEFT JOIN treatment_plans t ON t.id = y.treatment_plan_id
 CROSS JOIN h
 """
+
+PATIENT_PROFILE_PLANS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN installments_count > 0 THEN (total_cost - coalesce(initial_payment, 0)) / installments_count ELSE total_cost END AS v
+  FROM treatment_plans WHERE patient_id = 1 AND EXISTS (SELECT 1 FROM patients WHERE id = 1 AND is_deleted = 0)
+)
+SELECT id AS plan_id, row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC) AS list_pos, description, total_cost, amount_paid,
+       total_cost - amount_paid AS remaining, installments_count, v AS inst_value,
+       CASE WHEN v > 0 THEN coalesce(CAST(trunc(amount_paid / v) AS BIGINT), 0) ELSE 0 END AS paid_count,
+       CASE WHEN total_cost > 0 THEN coalesce(CAST(floor(100 * amount_paid / total_cost + 0.5) AS BIGINT), 0) ELSE 0 END AS pct_paid,
+       CASE WHEN status = 'completed' THEN 'مكتملة' ELSE 'نشطة' END AS status_label,
+       coalesce(status = 'active', false) AS selectable,
+       coalesce(status = 'active', false) AND count(*) FILTER (WHERE status = 'active') OVER () = 1 AS auto_selected
+FROM p
+"""
+
+PATIENT_PROFILE_PAYMENTS_SQL = """
+SELECT id AS payment_id, row_number() OVER (ORDER BY payment_date NULLS FIRST, id) AS payment_num, treatment_plan_id, amount, payment_date,
+       CASE payment_method WHEN 'cash' THEN 'نقدي' WHEN 'card' THEN 'بطاقة' WHEN 'transfer' THEN 'تحويل بنكي' ELSE payment_method END AS method_label
+FROM payments WHERE patient_id = 1 AND EXISTS (SELECT 1 FROM patients WHERE id = 1 AND is_deleted = 0)
+"""
+
+RECONCILE_PLAN_BALANCES_SQL = """
+WITH l AS (SELECT treatment_plan_id AS plan, sum(CAST(amount AS DECIMAL(38, 10))) AS paid, count(*) AS n FROM payments GROUP BY 1)
+SELECT id AS plan_id, amount_paid AS stored_paid, coalesce(CAST(paid AS DOUBLE), 0) AS ledger_paid, coalesce(n, 0) AS payment_count,
+       round(coalesce(amount_paid, 0) - coalesce(CAST(paid AS DOUBLE), 0), 2) AS drift,
+       round(coalesce(amount_paid, 0) - coalesce(CAST(paid AS DOUBLE), 0), 2) <> 0 AS drifted
+FROM treatment_plans LEFT JOIN l ON plan = id
+"""

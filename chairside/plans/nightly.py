@@ -21,19 +21,24 @@ from chairside.sources.tables import TABLES, Snapshot, Tables
 
 
 def nightly_close(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
-                  out_dir: str | None = None) -> DataFrame:
-    """Run the close for ``as_of``; returns one row per published output with its row count."""
+                  out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Run the close for ``as_of``; returns one row per published output with its row count.
+
+    ``state_dir`` remembers which forms were applied. Give a scheduled job the same one every night, so that forms that
+    are still in the table are not applied again; without it a close stands alone.
+    """
     out = out_dir or run_folder(spark, f"close-{as_of.isoformat()}")
+    state = state_dir or out
     t = Tables(spark, data_dir)
     posting = postings.post_entries(spark, t.payment_entries, t.treatment_plans, t.patients, t.payments,
-                                    f"{out}/posting", "close")
-    registered = changes.register_patients(spark, data_dir, f"{out}/registrations")
+                                    f"{state}/posting", "close")
+    registered = changes.register_patients(spark, data_dir, f"{state}/registrations")
     teeth = chart.latest_tooth_status(spark, data_dir, f"{out}/chart")
-    reg_run = spark.read.parquet(f"{out}/registrations/registered").select(
+    reg_run = spark.read.parquet(f"{state}/registrations/registered").select(
         F.col("id").alias("id"), *TABLES["patients"].schema.fieldNames()[1:])
+    reg_run = reg_run.join(t.patients.select("id"), "id", "left_anti")  # the table may hold earlier nights' patients
     patients = t.patients.unionByName(reg_run.select(*TABLES["patients"].schema.fieldNames()))
-    payments = t.payments.unionByName(posting.payments.select(*TABLES["payments"].schema.fieldNames()))
-    snap = Snapshot(data_dir, {"patients": patients, "payments": payments,
+    snap = Snapshot(data_dir, {"patients": patients, "payments": spark.read.parquet(posting.payments_snapshot),
                                "treatment_plans": spark.read.parquet(posting.plans_snapshot)})
     outputs = {
         "posted_plans": posting.plans,

@@ -9,12 +9,14 @@ rerun of the same batch posts nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions import text
+from chairside.operators.numbering import global_position
 from chairside.operators.running import running_peak
 from chairside.session import path_exists, run_folder
 from chairside.sources.snapshots import append, publish
@@ -40,7 +42,7 @@ def classify_entries(entries: DataFrame, patients: DataFrame, plans: DataFrame)
     cleaned = amount_text_clean(F.col("amount_text"))
     reason = (F.when(F.col("patient_id").isNull(), F.lit("missing_patient"))
               .when(F.col("amount_text").isNull() | (text.ustrip(F.col("amount_text")) == ""), F.lit("missing_amount"))
-              .when(~cleaned.rlike(AMOUNT_PATTERN), F.lit("bad_amount"))
+              .when(~cleaned.rlike(AMOUNT_PATTERN) | cleaned.try_cast(MONEY).isNull(), F.lit("bad_amount"))
               .when(F.col("_pid").isNull(), F.lit("unknown_patient"))
               .when(F.col("treatment_plan_id").isNotNull() & F.col("_plan").isNull(), F.lit("unknown_plan")))
     return (rows.withColumn("reason", reason)
@@ -52,24 +54,32 @@ def entry_rejects(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("entry_id", "reason")
 
 
-def plan_updates(accepted: DataFrame, plans: DataFrame) -> DataFrame:
-    """New balance and status of every plan that received accepted entries."""
+def plan_updates(accepted: DataFrame, plans: DataFrame, credited: DataFrame | None = None) -> DataFrame:
+    """New balance and status of every plan that received accepted entries.
+
+    ``credited`` (plan_id, base_paid, credit) says what earlier runs added to which balance. A stored balance that
+    still equals ``base_paid`` lacks that credit; any other holds it.
+    """
     linked = (accepted.filter(F.col("treatment_plan_id").isNotNull())
               .withColumn("_day", F.to_date("submitted_at")))
     peaks = running_peak(linked, "treatment_plan_id", "_day", [F.col("submitted_at"), F.col("entry_id")], "amount")
     p = plans.select(F.col("id").alias("plan_id"), "total_cost", "amount_paid", "status")
     rows = peaks.join(p, peaks.treatment_plan_id == p.plan_id, "inner")
     stored = F.col("amount_paid").cast(MONEY)
+    if credited is not None:
+        before = credited.select(F.col("plan_id").alias("_plan"), "base_paid", "credit")
+        rows = rows.join(before, rows.plan_id == before._plan, "left")
+        stored = F.when(F.col("_plan").isNull() | (stored == F.col("base_paid")), stored).otherwise(stored - F.col("credit")).cast(MONEY)
     reached = (stored + F.col("peak")) >= F.col("total_cost").cast(MONEY)
-    return rows.select("plan_id", (stored + F.col("total")).cast("double").alias("amount_paid"),
+    return rows.select("plan_id", stored.alias("base_paid"), F.col("total").cast(MONEY).alias("credit"),
+                       (stored + F.col("total")).cast("double").alias("amount_paid"),
                        F.when(reached, F.lit("completed")).otherwise(F.col("status")).alias("status"),
                        F.col("rows").cast("bigint").alias("posted_entries"))
 
 
-def new_payments(accepted: DataFrame, base_id: int) -> DataFrame:
-    """Accepted entries as payment rows. The id is ``base_id`` plus the entry id: unique because
-    entry ids are, and the same whenever the entry is posted again."""
-    return accepted.select((F.lit(base_id) + F.col("entry_id")).cast("bigint").alias("id"), "patient_id",
+def new_payments(accepted: DataFrame, base_id: int, number: str = "entry_id") -> DataFrame:
+    """Accepted entries as payment rows with the id ``base_id`` plus ``number``, a column without repeats."""
+    return accepted.select((F.lit(base_id) + F.col(number)).cast("bigint").alias("id"), "patient_id",
                            "treatment_plan_id", F.col("amount").cast("double").alias("amount"), "payment_date",
                            F.coalesce("payment_method", F.lit("cash")).alias("payment_method"), "notes",
                            F.col("submitted_at").alias("created_at"), "entry_id")
@@ -89,53 +99,58 @@ class Posting:
     payments: DataFrame  # payments appended by this run (with the entry id they came from)
     rejects: DataFrame  # entry_id, reason
     plans_snapshot: str  # folder of the full updated treatment_plans table
+    payments_snapshot: str  # folder of the full payments table with all posted payments
 
 
 def post_entries(spark: SparkSession, entries: DataFrame, plans: DataFrame, patients: DataFrame,
-                 payments: DataFrame, state_dir: str, run_id: str) -> Posting:
+                 payments: DataFrame, state_dir: str, run_id: str = "batch") -> Posting:
     """Post a batch of payment forms against the state kept in ``state_dir``.
 
-    ``state_dir/posted`` holds every payment this job appended (with its entry id), so entries
-    already posted by an earlier run are skipped. The balance and status of each plan a run
-    touches are recomputed from all its posted entries against ``plans`` (the table before any
-    posting), so entries of later runs that were submitted earlier still count in submission
-    order; the run's snapshot is the previous run's snapshot with those plans replaced.
+    ``state_dir/posted`` holds every payment this job appended, with its entry id and its id in the ledger, so an entry is
+    posted once and keeps its id. New ids follow the largest one in use, be it in ``payments`` or among the posted.
+
+    ``plans`` and ``payments`` are the tables as they now stand, with or without what earlier runs published. Balances and
+    statuses are worked out from all posted entries in submission order, and only what a plan's balance lacks is added.
+    A run counts as finished once its tables are published; what an interrupted run posted is credited by the next.
     """
-    posted_dir, snapshots = f"{state_dir}/posted", f"{state_dir}/snapshots"
-    already = spark.read.parquet(posted_dir) if path_exists(spark, posted_dir) else None
+    posted_dir, finished_dir = f"{state_dir}/posted", f"{state_dir}/finished"
+    run = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    out = f"{state_dir}/runs/{run}"
     classified = classify_entries(entries, patients, plans)
-    if already is not None:
-        classified = classified.join(already.select(F.col("entry_id").alias("_done")),
-                                     F.col("entry_id") == F.col("_done"), "left_anti")
-    out = f"{state_dir}/runs/{run_id}"
+    used_ids = payments.select("id")
+    if path_exists(spark, posted_dir):
+        already = spark.read.parquet(posted_dir)
+        used_ids = used_ids.union(already.select("id"))
+        done = already.select(F.col("entry_id").alias("_done"))
+        classified = classified.join(done, F.col("entry_id") == F.col("_done"), "left_anti")
     classified = publish(classified, f"{out}/classified")
-    rejects = classified.filter(F.col("reason").isNotNull()).select("entry_id", "reason")
-    accepted = classified.filter(F.col("reason").isNull())
-    base = payment_id_base(spark, payments, state_dir)
-    append(new_payments(accepted, base).withColumn("run", F.lit(run_id)), posted_dir, ["run"])
+    rejects = publish(entry_rejects(classified), f"{out}/rejects")
+    accepted = global_position(classified.filter(F.col("reason").isNull()), [F.col("entry_id")], "_number")
+    last_id = used_ids.agg(F.max("id").alias("last")).first()["last"] or 0
+    append(new_payments(accepted, last_id, "_number").withColumn("run", F.lit(run)), posted_dir, ["run"])
+
     ledger = spark.read.parquet(posted_dir)
-    added = ledger.filter(F.col("run") == run_id).drop("run")
-    touched = added.filter(F.col("treatment_plan_id").isNotNull()).select(
-        F.col("treatment_plan_id").alias("_t")).distinct()
-    history = (ledger.join(touched, ledger.treatment_plan_id == touched._t, "left_semi")
-               .select("treatment_plan_id", "entry_id", F.col("created_at").alias("submitted_at"),
-                       F.col("amount").cast(MONEY).alias("amount")))
-    updates = publish(plan_updates(history, plans), f"{out}/plan_updates")
-    previous = None
-    if path_exists(spark, snapshots):
-        last = spark.read.parquet(snapshots).orderBy(F.col("seq").desc()).first()
-        previous, seq = spark.read.parquet(last["path"]), last["seq"] + 1
-    else:
-        seq = 1
-    current = previous if previous is not None else plans
-    u = updates.select(F.col("plan_id").alias("_id"), F.col("amount_paid").alias("_paid"), F.col("status").alias("_st"))
-    snapshot = current.join(u, current.id == u._id, "left").select(
+    finished, credited = [], None
+    if path_exists(spark, finished_dir):
+        runs = spark.read.parquet(finished_dir).orderBy("seq").collect()  # one short row per run
+        finished, credited = [r["run"] for r in runs], spark.read.parquet(f"{state_dir}/runs/{runs[-1]['run']}/balances")
+    history = ledger.filter(F.col("treatment_plan_id").isNotNull()).select(
+        "treatment_plan_id", "entry_id", F.col("created_at").alias("submitted_at"), F.col("amount").cast(MONEY).alias("amount"))
+    balances = publish(plan_updates(history, plans, credited), f"{out}/balances")
+    fresh = ledger.filter(~F.col("run").isin(finished)) if finished else ledger
+    touched = fresh.select(F.col("treatment_plan_id").alias("_t")).distinct()
+    updates = balances.join(touched, balances.plan_id == touched._t, "left_semi").drop("base_paid", "credit")
+
+    u = balances.select(F.col("plan_id").alias("_id"), F.col("amount_paid").alias("_paid"), F.col("status").alias("_st"))
+    snapshot = plans.join(u, plans.id == u._id, "left").select(
         *[F.coalesce("_paid", "amount_paid").alias(c) if c == "amount_paid"
-          else F.coalesce("_st", "status").alias(c) if c == "status" else F.col(c) for c in current.columns])
-    path = f"{out}/treatment_plans"
-    publish(snapshot, path)
-    append(spark.createDataFrame([(seq, run_id, path)], "seq bigint, run_id string, path string"), snapshots)
-    return Posting(updates, added, rejects, path)
+          else F.coalesce("_st", "status").alias(c) if c == "status" else F.col(c) for c in plans.columns])
+    publish(snapshot, f"{out}/treatment_plans")
+    missing = ledger.join(payments.select(F.col("id").alias("_have")), F.col("id") == F.col("_have"), "left_anti")
+    publish(payments.unionByName(missing.select(*payments.columns)), f"{out}/payments")
+    append(spark.createDataFrame([(len(finished) + 1, run)], "seq bigint, run string"), finished_dir)
+    added = ledger.filter(F.col("run") == run).drop("run")
+    return Posting(updates, added, rejects, f"{out}/treatment_plans", f"{out}/payments")
 
 
 def post_payment_entries(spark: SparkSession, data_dir: str, state_dir: str | None = None,

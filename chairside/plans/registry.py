@@ -37,10 +37,10 @@ def patient_trash(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
     """Soft-deleted patients, most recently deleted first, with the trash page's age."""
     p = Tables(spark, data_dir).patients.filter(F.col("is_deleted") == 1)
     dob = F.col("date_of_birth")
-    age = F.when(dob.isNull() | (dob == ""), F.lit(None)).otherwise(F.lit(year) - text.lenient_int(dob))
+    age = F.when(dob.isNull() | (dob == ""), F.lit(None)).otherwise(F.try_subtract(F.lit(year), text.lenient_int(dob)))
     rows = p.select(F.col("id").alias("patient_id"), "full_name", "phone",
                     text.blank_to(F.col("email"), text.DASH).alias("email_text"), "date_of_birth",
-                    age.cast("int").alias("age"), "deleted_at")
+                    age.try_cast("int").alias("age"), "deleted_at")
     rows = global_position(rows, [F.col("deleted_at").desc_nulls_last(), F.col("patient_id").desc()], "list_pos")
     return rows.select("list_pos", "patient_id", "full_name", "phone", "email_text", "date_of_birth", "age",
                        "deleted_at")

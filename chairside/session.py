@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,40 +67,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def read_partitioned(spark: SparkSession, path: str):
-    """Read a Parquet table partitioned into many folders.
+    """Read a Parquet table partitioned into many folders."""
+    return spark.read.parquet(path)
 
-    Spark lists more than a few dozen partition folders with a distributed listing job, one task
-    per folder; that pays off on a cluster over object storage, but in local mode the listing
-    is done in the driver instead. Listing happens when the DataFrame is created.
-    """
-    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-    if not spark.sparkContext.master.startswith("local"):
-        return spark.read.parquet(path)
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "100000")
-    try:
-        return spark.read.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+
+def _status(spark: SparkSession, path: str):
+    """What the session's file systems say about a path (the default one if the path names none), or None."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hpath) if files.exists(hpath) else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on the local disk or any Hadoop file system."""
-    if path.startswith("file:") or path.startswith("/"):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether a file or folder exists where Spark would read or write it."""
+    return _status(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file where Spark would read it."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()

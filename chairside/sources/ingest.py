@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.session import run_folder
+from chairside.session import path_exists, run_folder
 from chairside.sources.snapshots import append, publish
-from chairside.sources.tables import TABLES, load
+from chairside.sources.tables import TABLES, load, table_path
 
 INGESTED_TABLES = ["patients", "treatment_plans", "payments", "payment_entries", "patient_entries", "appointments",
                    "tooth_changes", "prescriptions", "activity_log", "clinic_settings", "staff_users", "ortho_patients"]
@@ -47,15 +47,19 @@ def backup(spark: SparkSession, data_dir: str, root: str, ts: str, tables: list[
     """Copy every table whole under ``root/ts`` and log the backup in the activity feed.
 
     A backup folder is written once: an existing ``root/ts`` makes the job fail instead of being
-    overwritten. Returns the rows written per table.
+    overwritten. Tables are copied as stored, columns without a declaration included. Returns the rows written per table.
     """
     counts = []
     for name in tables:
-        written = publish(load(spark, data_dir, name), f"{root}/{ts}/{name}")
+        written = publish(spark.read.parquet(table_path(data_dir, name)), f"{root}/{ts}/{name}")
         counts.append(written.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
     stamp = dt.datetime.strptime(ts, "%Y%m%d_%H%M%S")
-    log = spark.createDataFrame([(None, None, "backup", f"full backup {ts}", None, stamp)],
-                                "user_id bigint, username string, action string, details string, ip_address string, "
+    feed = load(spark, data_dir, "activity_log").select("id")
+    if path_exists(spark, f"{root}/activity_appended"):
+        feed = feed.union(spark.read.parquet(f"{root}/activity_appended").select("id"))
+    next_id = (feed.agg(F.max("id").alias("last")).first()["last"] or 0) + 1
+    log = spark.createDataFrame([(next_id, None, None, "backup", f"full backup {ts}", None, stamp)],
+                                "id bigint, user_id bigint, username string, action string, details string, ip_address string, "
                                 "created_at timestamp_ntz")
     append(log, f"{root}/activity_appended")
     return reduce(DataFrame.unionByName, counts)

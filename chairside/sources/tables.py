@@ -7,12 +7,17 @@ that is present with another type fails the load instead of being coerced silent
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chairside.session import is_file
+
 L, I, D, S, TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
 
@@ -142,21 +147,27 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    The file schema (footer metadata only) is checked against the declaration first; the data is
-    then scanned with the declared schema so Parquet pushdown and column pruning apply.
+    A table may be a folder of files written at different times. The schema of every file is checked
+    (footers only), and files that hold the same columns are read together, so an optional column gets its default
+    only in files that lack it.
     """
     spec = TABLES[table]
     path = table_path(data_dir, table)
-    df = spark.read.parquet(path)
-    stored = df.schema
-    for f in spec.schema.fields:
-        if f.name in stored.fieldNames() and stored[f.name].dataType != f.dataType:
-            raise SchemaMismatch(
-                f"{table}.{f.name}: stored {stored[f.name].dataType.simpleString()}, "
-                f"declared {f.dataType.simpleString()}")
-    if stored.fieldNames() == spec.schema.fieldNames():
-        return df
-    return conform(df, spec)
+    files = spark.read.parquet(path)
+    names = files.inputFiles()
+    if len(names) < 2:
+        return _declared(files, spec)
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda name: spark.read.parquet(unquote(name)).schema, names))
+    alike: dict[tuple, list[str]] = {}
+    for name, schema in zip(names, schemas):
+        alike.setdefault(tuple((f.name, f.dataType) for f in schema), []).append(unquote(name))
+    return reduce(DataFrame.union, [_declared(spark.read.parquet(*group), spec) for group in alike.values()])
+
+
+def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
+    same = [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in spec.schema]
+    return df if same else conform(df, spec)
 
 
 class Snapshot:
@@ -193,14 +204,12 @@ def stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger
     A table stored as a folder streams its files; a table stored as one file streams from its
     parent folder filtered to that file name.
     """
-    import os
-
     spec = TABLES[table]
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(spec.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from chairside.operators.money import money_sum
 from chairside.plans import arrears, ledger, reports
 from chairside.sources.tables import SchemaMismatch, load
 
@@ -84,3 +85,31 @@ def test_top_k_is_a_per_partition_top_k(spark, sf001):
 def test_overdue_has_no_broadcast_hint(spark, sf001):
     df = arrears.overdue_plans(spark, sf001)
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_busiest_patient_is_numbered_in_many_tasks(spark, sf0001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = ledger.payment_numbers_by_patient(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    rows = [line for line in text.splitlines() if "Window [row_number()" in line]
+    assert rows and all("payment_date" in line.split("], [")[1] for line in rows)
+    assert "hashpartitioning(patient_id#" in text and ", payment_date#" in text.split("Window [row_number()")[1].split("hashpartitioning(")[1].split(")")[0]
+
+
+def test_folder_of_old_and_new_files(spark, scratch):
+    old = spark.sql("select id, 1L patient_id, 'a' description, 10D total_cost, timestamp_ntz'2024-01-01 00:00:00' created_at from range(40)")
+    new = old.selectExpr("id + 40 as id", "patient_id", "description", "total_cost", "created_at", "if(id = 0, null, 'completed') status")
+    for order, parts in enumerate(((old, new), (new, old))):
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{order}/treatment_plans.parquet")
+        got = {r.status: r["count"] for r in load(spark, f"{scratch}/{order}", "treatment_plans").groupBy("status").count().collect()}
+        assert got == {"active": 40, "completed": 39, None: 1}
+
+
+def test_large_money_totals(spark):
+    rows = spark.createDataFrame([(9.0e15,)] * 20 + [(0.005,)] * 2, "amount double")
+    assert rows.agg(money_sum(F.col("amount"))).first()[0] == 1.8e17 + 0.01
