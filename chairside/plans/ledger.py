@@ -52,7 +52,7 @@ def number_by_patient(payments: DataFrame, patients: DataFrame) -> DataFrame:
     payment date text, then id."""
     # Numbered before the patients are looked up: rows joined by patient would stay in one task per patient. A semi join
     # would be moved below the numbering, an inner join stays above it.
-    numbered = number_within(payments, ["patient_id"], "payment_date", [F.col("id")], "payment_num")
+    numbered = number_within(payments.filter(F.col("patient_id").isNotNull()), ["patient_id"], "payment_date", [F.col("id")], "payment_num")
     known = patients.select(F.col("id").alias("_pid"))
     return numbered.join(known, numbered.patient_id == known._pid, "inner").drop("_pid")
 
