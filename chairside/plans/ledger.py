@@ -456,7 +456,7 @@ WITH h AS (
          max(value) FILTER (WHERE key = 'clinic_doctor') AS clinic_doctor,
          max(value) FILTER (WHERE key = 'clinic_address') AS clinic_address,
          max(value) FILTER (WHERE key = 'clinic_phone') AS clinic_phone,
-         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,
+         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,         max(value) FILTER (WHERE key = 'clinic_hours') AS clinic_hours,
          max(value) FILTER (WHERE key = 'currency_symbol') AS currency_symbol
   FROM clinic_settings
 )
@@ -472,7 +472,7 @@ SELECT t.id AS plan_id, CASE WHEN length(CAST(t.id AS VARCHAR)) >= 4 THEN CAST(t
             THEN format('{:,}', CAST(t.total_cost - t.amount_paid AS BIGINT))
             ELSE format('{:,.2f}', t.total_cost - t.amount_paid) END AS remaining_text,
        CASE WHEN t.status = 'completed' THEN 'مكتملة' ELSE 'نشطة' END AS status_label,
-       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.currency_symbol
+       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.clinic_hours, h.currency_symbol
 FROM treatment_plans t JOIN patients p ON p.id = t.patient_id CROSS JOIN h
 """
 
@@ -482,7 +482,7 @@ WITH h AS (
          max(value) FILTER (WHERE key = 'clinic_doctor') AS clinic_doctor,
          max(value) FILTER (WHERE key = 'clinic_address') AS clinic_address,
          max(value) FILTER (WHERE key = 'clinic_phone') AS clinic_phone,
-         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,
+         max(value) FILTER (WHERE key = 'clinic_email') AS clinic_email,         max(value) FILTER (WHERE key = 'clinic_hours') AS clinic_hours,
          max(value) FILTER (WHERE key = 'currency_symbol') AS currency_symbol
   FROM clinic_settings
 )
@@ -493,7 +493,7 @@ SELECT y.id AS payment_id, CAST(y.id AS VARCHAR) AS receipt_no, y.patient_id, p.
        CASE WHEN y.payment_method = 'cash' THEN 'نقدي' WHEN y.payment_method = 'card' THEN 'بطاقة'
             ELSE 'تحويل بنكي' END AS method_label,
        y.treatment_plan_id, t.description AS plan_description,
-       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.currency_symbol
+       h.clinic_name, h.clinic_doctor, h.clinic_address, h.clinic_phone, h.clinic_email, h.clinic_hours, h.currency_symbol
 FROM payments y JOIN patients p ON p.id = y.patient_id
 LEFT JOIN treatment_plans t ON t.id = y.treatment_plan_id
 CROSS JOIN h
