@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 10_000
 FEATURE_BITS = 16
 SMOOTHING = 0.5
-PIECE = 1 << 19
+PIECE = 1 << 17
 MIN_SCORE = 0.5
 UNKNOWN = "und"
 _SIZES = (2, 3)

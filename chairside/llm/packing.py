@@ -33,6 +33,7 @@ UNIT = 16
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 KNOWN_WORDS = 2_000_000
+PLACED_BYTES = 4 << 20
 _SEQUENCE_BITS = 33
 
 
@@ -249,7 +250,7 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, capacity: in
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(shared.value, capacity, unit, TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", PLACED_BYTES):
             pieces = []
             for doc, n, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_tokens", "ids"))):
                 ids = np.frombuffer(packed, dtype="<u2" if len(packed) == 2 * n else "<u4")

@@ -2,8 +2,8 @@
 
 Texts are cut into words by a table of word bytes (UTF-8; every byte of a non-ASCII character counts as
 one kind). No Python string is made per word: a batch of texts becomes word bounds and 64-bit word
-hashes, and runs of consecutive words are hashed with prefix sums. Batches are cut into slices of a few
-megabytes, so a task's memory depends on the longest single text, not on the table.
+hashes, and runs of consecutive words are hashed with prefix sums. Batches are cut into slices of a
+megabyte, so a task's memory depends on the longest single text, not on the table.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-_CHUNK = 1 << 20
+SLICE_BYTES = 1 << 20
+_CHUNK = 1 << 18
 _U = np.uint64
 _BYTE_BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASES = (0xD6E8FEB86659FD93 | 1, 0xA24BAED4963EE407 | 1)
