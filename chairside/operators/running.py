@@ -38,3 +38,22 @@ def running_peak(df: DataFrame, key: str, split: str, order: Sequence[Column], v
     Rows are taken in the order (``split``, *``order``); ``split`` must be a column of ``df``.
     """
     return combine_blocks(block_summaries(df, key, split, order, value), key, split)
+
+
+def running_lines(df: DataFrame, key: str, split: str, order: Sequence[Column], value: str, number: str, total: str) -> DataFrame:
+    """Add each row's position within ``key`` as ``number`` and the sum of ``value`` up to it as ``total``.
+
+    Rows are taken in the order (``split``, *``order``). ``key`` and ``split`` are never null. Rows are added up within their
+    block, so a key that holds a third of all rows is spread over as many tasks as it has blocks.
+    """
+    in_block = Window.partitionBy(key, split).orderBy(*order)
+    rows = df.withColumns({"_n": F.row_number().over(in_block),
+                           "_run": F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, 0))})
+    earlier = Window.partitionBy("_key").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(F.col(key).alias("_key"), F.col(split).alias("_split"))
+              .agg(F.max("_n").alias("_rows"), F.sum(value).alias("_sum"))
+              .select("_key", "_split", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried")))
+    return (rows.join(blocks, (F.col(key) == F.col("_key")) & (F.col(split) == F.col("_split")))
+            .withColumns({number: F.col("_before") + F.col("_n"), total: F.col("_carried") + F.col("_run")})
+            .drop("_n", "_run", "_key", "_split", "_before", "_carried"))

@@ -114,6 +114,13 @@ TABLES: dict[str, TableSpec] = {
                     ("created_at", TS)),
             ("id", "full_name", "created_at"),
         ),
+        TableSpec(
+            "ortho_installments",
+            _schema(("id", L), ("ortho_patient_id", L), ("due_date", S), ("amount", D), ("paid", I),
+                    ("paid_date", S), ("notes", S), ("created_at", TS)),
+            ("id", "ortho_patient_id", "due_date", "amount"),
+            {"paid": 0},
+        ),
     ]
 }
 

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["patients", "treatment_plans", "payments", "payment_entries", "patient_entries", "appointments",
-          "tooth_changes", "prescriptions", "activity_log", "clinic_settings", "staff_users", "ortho_patients"]
+          "tooth_changes", "prescriptions", "activity_log", "clinic_settings", "staff_users", "ortho_patients",
+          "ortho_installments"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 MODULES = ["chairside.plans.arrears", "chairside.plans.ledger", "chairside.plans.reports", "chairside.plans.visits",
            "chairside.plans.registry", "chairside.plans.chart", "chairside.plans.prescriptions",
            "chairside.plans.admin", "chairside.plans.postings", "chairside.plans.changes", "chairside.plans.quality",
+           "chairside.plans.reminders", "chairside.plans.statements",
            "chairside.sources.ingest", "chairside.streaming.activity", "chairside.streaming.chart",
            "chairside.streaming.payments"]
 
