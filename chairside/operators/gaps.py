@@ -4,18 +4,28 @@ With the used ids sorted, ``u_1 < u_2 < ...``, the number of free ids below ``u_
 ``c_r = u_r - r``. The free ids between ``u_r`` and ``u_{r+1}`` are therefore the ``j``-th free
 ids for ``c_r < j <= c_{r+1}``, each equal to ``j + r``. So the first ``m`` free ids come from one
 distributed sort of the used ids (their ranks), one equi-join of each rank with the next, and an
-explode of exactly ``m`` numbers in total. Long runs are cut into chunks that are spread over
+explode of exactly ``m`` numbers in total. Ids are first counted per range of ``RANGE`` numbers, and
+only the ranges up to the one that holds the ``m``-th free id are sorted. Long runs are cut into chunks that are spread over
 tasks before the numbers are generated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.numbering import global_position
 
 CHUNK = 4096  # free ids generated per task-level chunk of a run
+RANGE_BITS = 16
+RANGE = 1 << RANGE_BITS
+
+
+def _enough(used: DataFrame, m: int) -> int | None:
+    """End of the first range up to which at least ``m`` ids are free; None if no range with used ids gets that far."""
+    ranges = used.groupBy(F.shiftright(F.col("id") - 1, RANGE_BITS).alias("range")).agg(F.count(F.lit(1)).alias("n"))
+    ends = ranges.select(((F.col("range") + 1) * RANGE).alias("end"), F.sum("n").over(Window.orderBy("range")).alias("taken"))
+    return ends.where(F.col("end") - F.col("taken") >= m).agg(F.min("end").alias("end")).first()["end"]
 
 
 def first_free_ids(ids: DataFrame, id_col: str, m: int) -> DataFrame:
@@ -25,7 +35,8 @@ def first_free_ids(ids: DataFrame, id_col: str, m: int) -> DataFrame:
     if m <= 0:
         return spark.createDataFrame([], "rank int, free_id bigint")
     used = ids.select(F.col(id_col).cast("bigint").alias("id")).filter(F.col("id") > 0).distinct()
-    ranked = global_position(used, [F.col("id").asc()], "r")
+    end = _enough(used, m)
+    ranked = global_position(used if end is None else used.where(F.col("id") <= end), [F.col("id").asc()], "r")
     below = ranked.select("r", (F.col("id") - F.col("r")).alias("c"))
     below = below.unionByName(spark.range(1).select(F.lit(0).cast("bigint").alias("r"),
                                                     F.lit(0).cast("bigint").alias("c")))

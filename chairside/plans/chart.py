@@ -64,19 +64,19 @@ def latest_tooth_status(spark: SparkSession, data_dir: str, out_dir: str | None
 def chart_grid(patients: DataFrame, chart: DataFrame) -> DataFrame:
     """The 32-tooth grid of every live patient with the recorded state or 'healthy'.
 
-    The grid is generated per patient from the fixed layout (32 rows each, no join with a teeth
-    table), then left-joined to the recorded chart on (patient, tooth).
+    A patient's recorded teeth (one row per tooth, at most 32 of the layout) are gathered before the join, so one row per patient
+    is shuffled; the grid is laid out after it.
     """
     layout = F.array(*[F.struct(F.lit(j).alias("jaw"), F.lit(p).alias("position"), F.lit(n).alias("tooth_num"))
                        for j, p, n in fdi_layout()])
-    grid = live(patients).select(F.col("id").alias("patient_id"), F.explode(layout).alias("_t")).select(
-        "patient_id", "_t.jaw", "_t.position", "_t.tooth_num")
-    rec = chart.select(F.col("patient_id").alias("_pid"), F.col("tooth_num").alias("_tooth"),
-                       F.col("status").alias("_status"), F.col("notes").alias("_notes"))
-    rows = grid.join(rec, (grid.patient_id == rec._pid) & (grid.tooth_num == rec._tooth), "left")
-    status = F.when(F.col("_status").isin(*TOOTH_STATES), F.col("_status")).otherwise(F.lit("healthy"))
+    teeth = (chart.where(F.col("tooth_num").isin(*(n for _, _, n in fdi_layout()))).groupBy(F.col("patient_id").alias("_pid"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("tooth_num", F.struct("status", "notes")))).alias("_teeth")))
+    people = live(patients).select(F.col("id").alias("patient_id"))
+    rows = people.join(teeth, F.col("patient_id") == F.col("_pid"), "left").select("patient_id", "_teeth", F.inline(layout))
+    rows = rows.withColumn("_state", F.try_element_at("_teeth", F.col("tooth_num")))
+    status = F.when(F.col("_state.status").isin(*TOOTH_STATES), F.col("_state.status")).otherwise(F.lit("healthy"))
     return rows.select("patient_id", "jaw", F.col("position").cast("int").alias("position"), "tooth_num",
-                       status.alias("status"), F.coalesce("_notes", F.lit("")).alias("notes"))
+                       status.alias("status"), F.coalesce("_state.notes", F.lit("")).alias("notes"))
 
 
 def tooth_chart_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ def free_ids_brute(ids, m):
 
 
 @pytest.mark.parametrize("ids,m", [([], 5), ([1, 2, 3], 4), ([2, 3, 4], 3), ([1, 2, 4, 7, 8, 10], 5),
-                                   ([1, 3, 5], 10), ([5, 5, 1, -3, 0], 4), (list(range(1, 10001)), 3)])
+                                   ([1, 3, 5], 10), ([5, 5, 1, -3, 0], 4), (list(range(1, 10001)), 3),
+                                   ([2, 3, 200_000], 4), ([*range(1, 65_537), 65_538, 300_000], 3)])
 def test_first_free_ids_edges(spark, ids, m):
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
     got = [r.free_id for r in first_free_ids(df, "id", m).orderBy("rank").collect()]
