@@ -74,11 +74,16 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WIND
                 [pa.array(keys[text]), pa.array((lo - words.first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
                  pa.array(signed(anchor)), pa.array(signed(block))], ["row_key", "lo", "n", "anchor", "block"])
 
-    blocks = written(docs.mapInArrow(cut, "row_key long, lo int, n int, anchor long, block long"), "text-blocks")
+    # The blocks are cut once to count anchors and again to join the counts: that costs less than keeping a table of them.
+    blocks = docs.mapInArrow(cut, "row_key long, lo int, n int, anchor long, block long")
 
-    # Anchors seen once are unique text. If all blocks of an anchor are equal, each is a factor as a whole.
-    shared = blocks.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("block") != F.max("block")).alias("varied"))
-    shared = blocks.join(shared.where("times > 1").drop("times"), "anchor")
+    # Anchors seen once are unique text. Counts and shared blocks are written, so that each join has plain shuffles on both
+    # sides, which adaptive execution can split where an anchor is very common.
+    anchors = blocks.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("block") != F.max("block")).alias("varied"))
+    anchors = written(anchors.where("times > 1").drop("times"), "text-anchors")
+    shared = written(blocks.join(anchors.hint("shuffle_hash"), "anchor"), "text-blocks")
+
+    # If all blocks of an anchor are equal, each is a factor as a whole.
     whole = shared.where("not varied").select("row_key", "lo", "n", F.lit(False).alias("check"))
     # Among differing blocks, those seen twice are factors too; one of each kind is compared with the other kinds.
     varied = shared.where("varied").drop("varied")
