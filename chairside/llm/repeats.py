@@ -88,7 +88,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WIND
     # Among differing blocks, those seen twice are factors too; one of each kind is compared with the other kinds.
     varied = shared.where("varied").drop("varied")
     kinds = varied.groupBy("anchor", "block").agg(F.count("*").alias("times"), F.min(F.struct("row_key", "lo")).alias("one"))
-    varied = varied.join(kinds, ["anchor", "block"])
+    varied = varied.join(written(kinds, "text-block-kinds").hint("shuffle_hash"), ["anchor", "block"])
     whole = whole.union(varied.where("times > 1").select("row_key", "lo", "n", F.lit(False)))
     unsure = varied.where("times = 1 or (one.row_key = row_key and one.lo = lo)").select("row_key", "lo", "n", F.lit(True))
     marks = written(whole.union(unsure), "text-factors")
@@ -112,7 +112,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = WIND
     windows = written(to_check.select("row_key", "text", "runs")
                       .mapInArrow(boundary_windows, "row_key long, lo int, a long, b long"), "text-windows")
     twice = windows.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    found = windows.join(twice, ["a", "b"]).select("row_key", "lo", F.lit(1).alias("n"))
+    found = windows.join(written(twice, "text-repeated-windows").hint("shuffle_hash"), ["a", "b"]).select("row_key", "lo", F.lit(1).alias("n"))
     removed = of_rows(marks.where("not check").select("row_key", "lo", "n").union(found))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
