@@ -28,13 +28,10 @@ PAGE_SIZE = 500
 
 
 def paged(numbered: DataFrame, num: str, item: Column, name: str, page_size: int) -> DataFrame:
-    """(patient_id, page, ``name``): entries numbered ``num`` per patient, ``page_size`` a page,
-    in number order."""
+    """(patient_id, page, ``name``): one row per entry numbered ``num`` per patient, with the page of ``page_size``
+    entries that it falls on."""
     page = (F.floor((F.col(num) - 1) / page_size) + 1).cast("bigint").alias("page")
-    return (numbered.select("patient_id", page, F.struct(F.col(num).alias("n"), item.alias("item")).alias("_e"))
-            .groupBy("patient_id", "page").agg(F.sort_array(F.collect_list("_e")).alias("_entries"))
-            .select("patient_id", "page", F.transform("_entries", lambda e: e["item"]).alias(name),
-                    F.size("_entries").alias(f"_{name}_n")))
+    return numbered.select("patient_id", page, F.struct(F.col(num).alias("n"), item.alias("item")).alias(name))
 
 
 def dossier(tables: Tables, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -67,22 +64,24 @@ def dossier(tables: Tables, page_size: int = PAGE_SIZE) -> DataFrame:
         F.col("id").alias("prescription_id"), "rx_number", "patient_age", "prescription_date", "created_at",
         F.transform(drug_elements(F.col("drugs")), drug_line).alias("drug_lines")), "prescriptions", page_size)
 
-    lists = reduce(lambda a, b: a.join(b, ["patient_id", "page"], "full_outer"),
-                   [plan_pages, pay_pages, tooth_pages, rx_pages])
+    # All lists are gathered in one grouping; an entry has only the column of its own list.
+    entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [plan_pages, pay_pages, tooth_pages, rx_pages])
+    lists = entries.groupBy("patient_id", "page").agg(*[
+        F.transform(F.sort_array(F.collect_list(name)), lambda e: e["item"]).alias(name)
+        for name in ["plans", "payments", "teeth", "prescriptions"]])
     lists = lists.join(people.select("patient_id"), "patient_id", "left_semi")
-    full = head.join(lists, ["patient_id", "page"], "full_outer")
-    counts = full.groupBy(F.col("patient_id").alias("_pid")).agg(
-        F.max("page").alias("pages"), F.sum(F.coalesce("_payments_n", F.lit(0))).alias("payment_count"))
-    full = full.join(counts, F.col("patient_id") == F.col("_pid"), "left")
+    counts = entries.groupBy(F.col("patient_id").alias("_pid")).agg(
+        F.max("page").alias("pages"), F.count("payments.n").alias("payment_count"))
+    full = head.join(lists, ["patient_id", "page"], "full_outer").join(counts, F.col("patient_id") == F.col("_pid"), "left")
     empty = F.array()
     return full.select(
-        "patient_id", "page", F.col("pages").cast("bigint").alias("pages"), "profile", "money", "last_visit",
+        "patient_id", "page", F.coalesce("pages", F.lit(1)).cast("bigint").alias("pages"), "profile", "money", "last_visit",
         F.coalesce("plans", empty).alias("plans"), F.coalesce("payments", empty).alias("payments"),
         F.map_from_entries(F.transform(F.coalesce("teeth", empty), lambda e: F.struct(
             e["tooth_num"], F.struct(e["status"].alias("status"), e["notes"].alias("notes"),
                                      e["updated_at"].alias("updated_at"))))).alias("tooth_map"),
         F.coalesce("prescriptions", empty).alias("prescriptions"),
-        F.col("payment_count").cast("bigint").alias("payment_count"))
+        F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"))
 
 
 def patient_dossier(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -18,9 +18,10 @@ def start_activity_append(source: DataFrame, audit_dir: str, checkpoint: str, av
     late records are appended like any other, nothing is dropped for lateness.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["id"]).withColumn("day", F.to_date("created_at"))
-        new = not_yet_in(rows, audit_dir, "id", "day")
-        by_day(new.select(*ACTIVITY_COLUMNS, "day")).write.mode("append").partitionBy("day").parquet(audit_dir)
+        rows = batch.dropDuplicates(["id"]).withColumn("day", F.to_date("created_at")).persist()
+        new = not_yet_in(rows, audit_dir, "id", "day").select(*ACTIVITY_COLUMNS, "day")
+        by_day(new, "id", rows.count()).write.mode("append").partitionBy("day").parquet(audit_dir)
+        rows.unpersist()
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

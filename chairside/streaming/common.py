@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.session import path_exists, read_partitioned
 
+ROWS_PER_FILE = 1_000_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,8 +40,8 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def by_day(df: DataFrame) -> DataFrame:
-    """Group the rows of each day into one task before a day-partitioned write (one file per day
-    and task), over as many tasks as the session's shuffle partitions."""
+def by_day(df: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Group the rows of each day before a day-partitioned write: into one task, or for a large batch into several by a
+    hash of ``key``, so that a batch from a single day isn't left to one task."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, "day")
+    return df.repartition(n, "day", F.pmod(F.xxhash64(key), F.lit(1 + batch_rows // ROWS_PER_FILE)))

@@ -31,24 +31,25 @@ def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = classify_entries(batch, patients, plans).withColumn("day", F.to_date("submitted_at"))
+        rows = classify_entries(batch, patients, plans).withColumn("day", F.to_date("submitted_at")).persist()
+        size = rows.count()
         rejected = not_yet_in(rows.filter(F.col("reason").isNotNull()), quarantine, "entry_id", "day")
-        by_day(rejected.select("entry_id", "reason", "submitted_at", "day")).write.mode("append").partitionBy("day").parquet(
+        by_day(rejected.select("entry_id", "reason", "submitted_at", "day"), "entry_id", size).write.mode("append").partitionBy("day").parquet(
             quarantine)
         accepted = not_yet_in(rows.filter(F.col("reason").isNull()), sink, "entry_id", "day")
         new = new_payments(accepted, base_id).withColumn("submitted_at", F.col("created_at")).withColumn(
             "day", F.to_date("created_at"))
-        by_day(new).write.mode("append").partitionBy("day").parquet(sink)
+        by_day(new, "entry_id", size).write.mode("append").partitionBy("day").parquet(sink)
         if not path_exists(spark, sink):
             return
-        touched = batch.select(F.col("treatment_plan_id").alias("_plan"),
-                               F.to_date("submitted_at").alias("day")).distinct()
+        touched = rows.select(F.col("treatment_plan_id").alias("_plan"), "day").distinct()
         posted = read_partitioned(spark, sink).join(touched.select("day").distinct(), "day", "left_semi")
         posted = posted.join(touched, (posted.treatment_plan_id == touched._plan) & (posted.day == touched.day),
                              "left_semi")
         summary = block_summaries(posted.withColumn("amount", F.col("amount").cast(MONEY)), "treatment_plan_id", "day",
                                   [F.col("submitted_at"), F.col("entry_id")], "amount")
         overwrite_batch(summary, blocks, batch_id)
+        rows.unpersist()
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
