@@ -1,6 +1,7 @@
 """Change-set jobs on small batches built here, against one-by-one application."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -287,3 +288,16 @@ def test_appointment_changes_random_equal_sequential(spark):
                                                  "guest_name string, guest_phone string")
         got = {r.id: r.asDict() for r in changes.apply_appointment_changes(appts, ch, now).collect()}
         assert got == state, trial
+
+
+def test_prescriptions_store_their_drugs_as_json(spark):
+    rx = spark.createDataFrame([(7,)], "id bigint")
+    batch = spark.createDataFrame(
+        [(2, 1, "35", "2026-12-01", ["Amoxicillin \"500\"", "باراسيتامول"], ["1", ""], ["3x", "2x"], T0),
+         (1, 2, "", "", [], [], [], T0 + dt.timedelta(hours=1)), (3, 1, "", "", ["Ibuprofen"], ["1"], ["1x"], T0)],
+        "patient_id bigint, rx_number int, patient_age string, prescription_date string, drug_names array<string>, "
+        "dosages array<string>, frequencies array<string>, submitted_at timestamp_ntz")
+    added = changes.add_prescriptions(rx, batch, tables(spark)[0], T0).orderBy("id").collect()
+    assert [(r.id, r.patient_id, json.loads(r.drugs)) for r in added] == [
+        (8, 2, [{"name": "Amoxicillin \"500\"", "dosage": "1", "frequency": "3x"},
+                {"name": "باراسيتامول", "dosage": "", "frequency": "2x"}]), (9, 1, [])]
