@@ -2,10 +2,12 @@
 
 Patterns find assignments of secrets, cloud access keys and long hexadecimal strings, which are always reported,
 and further long strings that mix letters and digits at random. Each value is then judged by the whole corpus: its hash is
-counted over distinct owners (column ``source``). A value that several owners share is an example out of a manual or a
-tutorial; one that a single owner has looks live, unless it has too few different characters to be a secret. Further strings are reported only if they look live.
+counted over distinct owners (column ``source``) and distinct documents. A value is an example out of a manual or a tutorial only
+if it is widespread: more than ``MAX_OWNERS_OF_LIVE`` owners or ``MAX_DOCUMENTS_OF_LIVE`` documents have it. A real key that was
+quoted or mirrored a few times stays live, because leaving it in a text harms more than masking an example. Values known as
+placeholders, or with too few different characters to be a secret, are never live. Further strings are reported only if they look live.
 
-Only hashes and positions of candidates leave the scan. They are counted per owner before owners are counted, so a
+Only hashes and positions of candidates leave the scan. Documents are counted per owner before owners are counted, so a
 value copied into a third of all documents makes no large group.
 
 Null texts are empty. A null ``source`` is an owner of its own. Repeated rows get equal results.
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from chairside.llm.storage import written
 from chairside.llm.words import slices
 
-MAX_OWNERS_OF_LIVE = 1
+MAX_OWNERS_OF_LIVE = 9
+MAX_DOCUMENTS_OF_LIVE = 999
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 MIN_CHARACTERS = 5
@@ -34,7 +37,8 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{24,}")
-_CANDIDATES = "array<struct<start:long,rank:int,end:long,from:long,value:long,varied:boolean>>"
+PLACEHOLDER = re.compile(r".*EXAMPLE.*|(?i:your[_-][a-z_-]+|change[_-]?me|placeholder)")
+_CANDIDATES = "array<struct<start:long,rank:int,end:long,from:long,value:long,secret:boolean>>"
 
 
 def _looks_random(value: str) -> bool:
@@ -44,8 +48,8 @@ def _looks_random(value: str) -> bool:
 
 
 def candidates(text: str) -> list[tuple[int, int, int, int, int, bool]]:
-    """Spans in code points: start, rank of the kind, end, start of the secret value, hash of the value and whether the value has
-    at least ``MIN_CHARACTERS`` different characters."""
+    """Spans in code points: start, rank of the kind, end, start of the secret value, hash of the value and whether the value can
+    be a secret: it has at least ``MIN_CHARACTERS`` different characters and is no known placeholder."""
     spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
@@ -53,11 +57,12 @@ def candidates(text: str) -> list[tuple[int, int, int, int, int, bool]]:
     spans += [(m.start(), 3, m.end(), m.start()) for m in RANDOM.finditer(text)
               if _looks_random(m.group()) and not any(a < m.end() and m.start() < b for a, b in covered)]
     digest = lambda s: int.from_bytes(hashlib.blake2b(text[s[3]:s[2]].encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-    return sorted((*s, digest(s), len(set(text[s[3]:s[2]])) >= MIN_CHARACTERS) for s in spans)
+    secret = lambda value: len(set(value)) >= MIN_CHARACTERS and not PLACEHOLDER.fullmatch(value)
+    return sorted((*s, digest(s), secret(text[s[3]:s[2]])) for s in spans)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "from": pa.int64(), "value": pa.int64(), "varied": pa.bool_()}
+    kinds = {"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "from": pa.int64(), "value": pa.int64(), "secret": pa.bool_()}
     names, kind = list(kinds), pa.list_(pa.struct(list(kinds.items())))
     for batch in slices(batches, "text"):
         found = [[dict(zip(names, c)) for c in candidates(t or "")] for t in batch.column("text").to_pylist()]
@@ -65,18 +70,19 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "source", "row_key", "found"])
 
 
-def find_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE) -> DataFrame:
+def find_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE, max_documents: int = MAX_DOCUMENTS_OF_LIVE) -> DataFrame:
     """Per document row: ``doc_id``, ``row_key`` (hash of id and text) and ``secrets``, an array by start of structs
     ``start``, ``end`` (code points, end exclusive), ``kind``, ``from`` (start of the value itself), ``owners`` and ``live``."""
     docs = documents.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     types = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "source")}
     scanned = written(docs.mapInArrow(_scan, f"doc_id {types['doc_id']}, source {types['source']}, row_key long, found {_CANDIDATES}"), "secrets")
     each = scanned.where(F.size("found") > 0).select("source", "row_key", F.explode("found").alias("c"))
-    owners = (each.select("source", F.col("c.value").alias("value")).distinct()
-              .groupBy("value").agg(F.count("*").alias("owners")))
+    owners = (each.select("source", "row_key", F.col("c.value").alias("value")).distinct()
+              .groupBy("value", "source").agg(F.count("*").alias("documents"))
+              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents")))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("c.rank") + 1)
     judged = (each.join(owners, each.c.value == owners.value)
-              .withColumn("live", (F.col("owners") <= max_owners) & F.col("c.varied"))
+              .withColumn("live", (F.col("owners") <= max_owners) & (F.col("documents") <= max_documents) & F.col("c.secret"))
               .where(F.col("live") | (F.col("c.rank") < len(BASE_KINDS)))
               .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct(
                   "c.start", "c.rank", "c.end", "c.from", kind.alias("kind"), "owners", "live"))).alias("secrets")))
@@ -84,12 +90,12 @@ def find_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE) ->
     return scanned.select("doc_id", "row_key").join(judged, "row_key", "left").withColumn("secrets", F.coalesce("secrets", none))
 
 
-def mask_live_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE) -> DataFrame:
+def mask_live_secrets(documents: DataFrame, max_owners: int = MAX_OWNERS_OF_LIVE, max_documents: int = MAX_DOCUMENTS_OF_LIVE) -> DataFrame:
     """The documents with the value of every live-looking secret replaced by ``MASK``; all else is unchanged.
 
     ``n_chars``, if there, follows the new text of documents that change.
     """
-    live = (find_secrets(documents, max_owners).select("row_key", F.filter("secrets", lambda s: s["live"]).alias("live"))
+    live = (find_secrets(documents, max_owners, max_documents).select("row_key", F.filter("secrets", lambda s: s["live"]).alias("live"))
             .where(F.size("live") > 0).distinct())
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     joined = rows.join(live.hint("shuffle_hash"), "row_key", "left")
