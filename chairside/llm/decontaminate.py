@@ -6,7 +6,8 @@ letters, digits and non-ASCII characters. An item with fewer than ``ngram`` word
 length; an item without words never matches.
 
 The broadcast set is built from at most ``SET_BYTES`` of benchmark text. A larger benchmark is cut by a hash
-of its rows into as many parts as that takes and the documents are scanned once per part.
+of its rows into as many parts as that takes and the documents are scanned once per part. Every part sees the
+original texts; passages are cut out only when the hits of all parts are known.
 
 Null or empty documents have no words and no hits. Repeated items count once per item id; items with a null
 id mark words as hit but are not listed. Each row is judged by itself, so repeated documents get equal results.
@@ -93,9 +94,15 @@ def find_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark: Da
                         set_bytes: int = SET_BYTES) -> DataFrame:
     """Per document row: ``doc_id``, ``n_words``, the hit words' positions as runs ``hits`` (start, end exclusive)
     and the ids of the benchmark ``items`` found, as text in text order."""
-    found = documents.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-                             F.array().cast("array<struct<start:long,end:long>>").alias("hits"),
-                             F.array().cast("array<string>").alias("items"))
+    return _with_hits(spark, documents.select("doc_id", "text"), benchmark, ngram, set_bytes).drop("text")
+
+
+def _with_hits(spark: SparkSession, texts: DataFrame, benchmark: DataFrame, ngram: int, set_bytes: int) -> DataFrame:
+    """The rows of ``texts``, which has a column ``text``, with ``n_words``, ``hits`` and ``items`` added."""
+    others = texts.columns
+    found = texts.select("*", F.lit(0).cast("long").alias("n_words"),
+                         F.array().cast("array<struct<start:long,end:long>>").alias("hits"),
+                         F.array().cast("array<string>").alias("items"))
     for grams in _parts(benchmark, ngram, set_bytes):
         shared = spark.sparkContext.broadcast(grams)
 
@@ -115,12 +122,12 @@ def find_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark: Da
                 runs = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
                 named = [sorted(x for x in s if x is not None) for s in items]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(words.counts.astype(np.int64)),
+                    [*(batch.column(c) for c in others), pa.array(words.counts.astype(np.int64)),
                      lists(runs, np.diff(at)), pa.array(named, pa.list_(pa.string()))],
-                    ["doc_id", "text", "n_words", "hits", "items"])
+                    [*others, "n_words", "hits", "items"])
 
         found = found.mapInArrow(scan, found.schema)
-    return found.drop("text")
+    return found
 
 
 def hit_runs(words: Words, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,35 +149,36 @@ def remove_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark:
     without hits stay untouched, whatever they hold.
     """
     columns = documents.columns
-    counted = "n_chars" in columns
-    out = documents
-    for grams in _parts(benchmark, ngram, set_bytes):
-        shared = spark.sparkContext.broadcast(grams)
-
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
-                hit, _ = _scan(words, shared.value)
-                if not hit.any():
-                    yield batch
-                    continue
-                starts, ends = hit_runs(words, hit)
-                at = np.searchsorted(starts, words.first)
-                texts = batch.column("text").to_pylist()
-                keep = np.ones(len(texts), dtype=bool)
-                for i in np.flatnonzero(np.diff(at)):
-                    begin, parts = words.offsets[i], []
-                    for s, e in zip(starts[at[i]:at[i + 1]], ends[at[i]:at[i + 1]]):
-                        parts.append(words.raw[begin:words.starts[s]].tobytes())
-                        begin = words.ends[e - 1]
-                    parts.append(words.raw[begin:words.offsets[i + 1]].tobytes())
-                    texts[i] = b"".join(parts).decode()
-                    keep[i] = not hit[words.first[i]:words.first[i + 1]].all()
-                new = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.column("text").type))
-                yield new.filter(pa.array(keep))
-
-        out = out.mapInArrow(cut, documents.schema)
-    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if counted else out
+    rest = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in columns if c != "text")).alias("rest")
+    marked = _with_hits(spark, documents.select(rest, "text"), benchmark, ngram, set_bytes).drop("items")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hits, n_words = batch.column("hits"), batch.column("n_words").to_pylist()
+            batch = batch.select(["rest", "text"])
+            hit = np.flatnonzero(hits.value_lengths().to_numpy())
+            if not len(hit):
+                yield batch
+                continue
+            texts = batch.column("text").to_pylist()
+            keep = np.ones(len(texts), dtype=bool)
+            words = Words(batch.column("text").take(pa.array(hit)), ALPHANUMERIC, lower=True)
+            for k, (i, runs) in enumerate(zip(hit.tolist(), hits.take(pa.array(hit)).to_pylist())):
+                begin, parts = words.offsets[k], []
+                for run in runs:
+                    parts.append(words.raw[begin:words.starts[words.first[k] + run["start"]]].tobytes())
+                    begin = words.ends[words.first[k] + run["end"] - 1]
+                parts.append(words.raw[begin:words.offsets[k + 1]].tobytes())
+                texts[i] = b"".join(parts).decode()
+                keep[i] = sum(run["end"] - run["start"] for run in runs) < n_words[i]
+            new = pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, batch.column("text").type)], schema=batch.schema)
+            yield new.filter(pa.array(keep))
+
+    left = marked.mapInArrow(cut, marked.select("rest", "text").schema)
+    new = {"text": F.col("text")}
+    if "n_chars" in columns:
+        new["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return left.select(*(new.get(c, F.col("rest")[c]).alias(c) for c in columns))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,18 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert remove_repeats(spark, none).count() == near_duplicates(spark, none).count() == find_benchmark_text(spark, none, items).count() == 0
     assert find_benchmark_text(spark, documents(spark, ["a b"]), items).first()["hits"] == []
+
+
+def test_removal_does_not_depend_on_the_size_of_the_benchmark(spark):
+    words = prose(31, 40).split()
+    # Each item shares words with the next, so that a cut made too early would leave less than a window of it.
+    items = [(i, " ".join(words[a:a + 12])) for i, a in enumerate(range(0, 28, 4))]
+    docs = documents(spark, [f"Before. {' '.join(words)} After.", *(f"x {t} y" for _, t in items), "clean"])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (sorted(map(tuple, remove_benchmark_text(spark, docs, benchmark, set_bytes=n).collect())) for n in (1 << 20, 150))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # batches with and without hits in one task
+    try:
+        assert sorted(map(tuple, remove_benchmark_text(spark, docs.coalesce(1), benchmark).collect())) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert parts == whole and whole[0][1] == f"Before.  {' '.join(words[36:])} After."
