@@ -7,8 +7,11 @@ each block of queries meets each block of the shard in a task of its own, so no
 Within a block, overlapping clusters each link their members by robust pruning: a vector keeps its nearest neighbour and
 drops those that are closer to a neighbour kept. The clusters' lists are united into one flat graph. A query starts at the
 nearest cluster medoids, walks greedily towards itself, and then spreads through everything in range. Every block audits its recall on
-some queries against all its vectors, and starts from more medoids until the target is met. Links are decided by cosine in
-double precision.
+some queries against all its vectors, and starts from more medoids until the target is met; a block that misses it even from all
+medoids is compared exactly. Links are decided by cosine in double precision.
+
+Equal vectors have equal distances to everything, so pruning would make them all point to the same few and lose the rest. The
+graph therefore holds each distinct vector once, and what is found counts for all its copies.
 
 Centres are fitted on a bounded sample (``SAMPLE`` vectors); all vectors are indexed. Vectors that are null or zero, or hold
 null or non-finite numbers, and vectors without a label link with nothing. Vectors of different length are never
@@ -80,8 +83,10 @@ class FlatGraph:
         back[target[fits], place[fits]] = source[fits]
         self.links = np.hstack([self.links, back])
 
-    def in_range(self, queries: np.ndarray, cosine: float, starts: int) -> np.ndarray:
-        """Which vectors the search finds at ``cosine`` or above, for each query."""
+    def in_range(self, queries: np.ndarray, cosine: float, starts: int | None) -> np.ndarray:
+        """Which vectors the search finds at ``cosine`` or above, for each query; without ``starts`` all are compared."""
+        if starts is None:
+            return queries @ self.vectors.T >= cosine
         n = len(queries)
         order = np.argsort(-(queries @ self.vectors[self.medoids].T), axis=1)[:, :starts]
         at = self.medoids[order].ravel()
@@ -112,12 +117,14 @@ class FlatGraph:
             q, v = np.nonzero(fresh)
         return found
 
-    def starts_for(self, queries: np.ndarray, cosine: float) -> int:
-        """How many medoids to start from so that audited queries find ``RECALL`` of what is there."""
+    def starts_for(self, queries: np.ndarray, cosine: float) -> int | None:
+        """How many medoids to start from so that audited queries find ``RECALL`` of what is there; None if all are too few."""
         some = queries[:: max(1, len(queries) // AUDITED)]
         there = some @ self.vectors.T >= cosine
         starts = 2
-        while starts < len(self.medoids) and (self.in_range(some, cosine, starts) & there).sum() < RECALL * there.sum():
+        while (self.in_range(some, cosine, starts) & there).sum() < RECALL * there.sum():
+            if starts >= len(self.medoids):
+                return None
             starts *= 2
         return starts
 
@@ -140,6 +147,13 @@ def _pruned(alike: np.ndarray) -> np.ndarray:
     return out
 
 
+def _distinct(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct vector, and for every vector which of them it equals."""
+    whole = np.ascontiguousarray(vectors + 0.0).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+    _, first, which = np.unique(whole, return_index=True, return_inverse=True)
+    return first, which
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     rows = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
@@ -190,13 +204,14 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
             there, asked = ids[~query], ids[query]
             if not len(there) or not len(asked):
                 continue
-            graph = FlatGraph(vectors[~query])
+            first, which = _distinct(vectors[~query])
+            graph = FlatGraph(vectors[~query][first])
             starts = graph.starts_for(vectors[query], cosine)
             nodes = np.unique(ids)
             links = np.zeros((len(nodes), len(nodes)), dtype=bool)
             counts = np.zeros(len(nodes), dtype=np.int64)
             for a in range(0, len(asked), QUERIES_AT_ONCE):
-                q, v = np.nonzero(graph.in_range(vectors[query][a:a + QUERIES_AT_ONCE], cosine, starts))
+                q, v = np.nonzero(graph.in_range(vectors[query][a:a + QUERIES_AT_ONCE], cosine, starts)[:, which])
                 q, v = np.searchsorted(nodes, asked[a + q]), np.searchsorted(nodes, there[v])
                 links[q, v] = links[v, q] = True
                 counts += np.bincount(q[q != v], minlength=len(nodes))

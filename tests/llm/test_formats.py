@@ -78,3 +78,12 @@ def test_vectors_link_within_labels(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1006))
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(spark, empty).count() == 0
+
+
+def test_equal_vectors_all_link(spark):
+    draw = np.random.default_rng(5).normal(size=(200, 16))
+    vectors = np.vstack([draw[:1].repeat(1000, 0), draw])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    rows += [(i + 5000, [float(x) * (1 + i / 7) for x in draw[1]], 1) for i in range(500)]
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert {got[i] for i in range(1001)} == {1000} and {got[i] for i in (1001, *range(5000, 5500))} == {500}
