@@ -9,6 +9,10 @@ drawn by a hash of their id. Prediction uses the text alone and reads all of it,
 
 Null texts and texts without a letter are ``und`` with score 0, as is every text if no labelled text was given. Of
 equally likely languages the first by name is predicted. Each row is judged by itself.
+
+The probability only compares the learned languages, so some language is likely for any text. Whether a text is in that
+language at all shows in its fit, the mean log-probability of its n-grams: texts in other languages lie far below what
+labelled texts reach that the model hasn't seen.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ FEATURE_BITS = 16
 SMOOTHING = 0.5
 PIECE = 1 << 17
 MIN_SCORE = 0.5
+HELD_OUT = 5  # one of so many labelled rows
+HELD_OUT_ROWS = 1000
+LEAST_HELD_OUT = 20
+FAR_BELOW = 2.0  # each n-gram about seven times less likely than usual
+FAR = 3.0
+STEADY_GRAMS = 1000
 UNKNOWN = "und"
 _SIZES = (2, 3)
 
@@ -86,20 +96,23 @@ class LanguageModel:
         self.weights = np.vstack([weights, np.zeros(len(languages))]).astype(np.float32)
         self.prior = np.log(rows / rows.sum()) if len(rows) else rows
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The most likely language of each text and its probability."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """The most likely language of each text, its probability, the text's fit and its number of n-grams."""
         known = np.array([bool(self.languages) and t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
-        odds = np.zeros((len(texts), len(self.languages)))
+        odds, n_grams = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), dtype=np.int64)
         if known.any():
             for at, pieces in _pieces(texts):
                 grams, first = _features(pieces)
                 for g in grams:
                     np.add.at(odds, at, np.add.reduceat(self.weights[g], first, axis=0, dtype=np.float64))
+                    np.add.at(n_grams, at, np.add.reduceat(g < 1 << FEATURE_BITS, first, dtype=np.int64))
+            sums = odds
             odds = odds / len(_SIZES) + self.prior  # n-grams of both sizes tell much the same
             best = odds.argmax(1)
             score = 1 / np.exp(odds - odds.max(1, keepdims=True)).sum(1)
-            return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            fit = sums[np.arange(len(texts)), best] / np.maximum(n_grams, 1)
+            return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0), fit, n_grams
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)), n_grams
 
 
 def train(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS) -> LanguageModel:
@@ -132,24 +145,59 @@ def train(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS) -> Langua
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1) for a text column."""
+    """A struct of ``lang_pred``, ``score`` (0 to 1), ``fit`` and ``n_grams`` for a text column."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double, n_grams long")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+        names, *numbers = shared.value.predict(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *map(pa.array, numbers)], ["lang_pred", "score", "fit", "n_grams"])
 
     return predict(text)
 
 
+def least_fits(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[float, float]]:
+    """Per language the least fit of long texts, and how far below it shorter ones may lie, in units of ``_unsteadiness``.
+
+    Measured on labelled rows held out of a model of their own. With fewer than ``LEAST_HELD_OUT`` of them nothing can be told
+    and no language has a limit.
+    """
+    held_out = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0, F.lit(False))
+    rows = labelled.where(held_out & F.col("lang").isNotNull())
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if sum(counts.values()) < LEAST_HELD_OUT:
+        return {}
+    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, HELD_OUT_ROWS / n))))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) / (1 << 20)
+    found = (rows.where(draw < share[F.col("lang")]).select("lang", language_of(spark, F.col("text"), train(labelled.where(~held_out))).alias("found"))
+             .where("lang = found.lang_pred").select("lang", "found.fit", _unsteadiness(F.col("found.n_grams")).alias("unit")).toArrow())
+    lang, fit, unit = (found.column(c).to_numpy() for c in ("lang", "fit", "unit"))
+    if len(lang) < LEAST_HELD_OUT:
+        return {}
+    usual = {k: float(np.median(fit[lang == k])) for k in set(lang)}
+    away = np.abs(fit - np.array([usual[k] for k in lang])) / unit
+    spread = lambda some: float(np.quantile(some, 0.95))
+    return {k: (usual[k] - FAR_BELOW, FAR * max(spread(away), spread(away[lang == k]))) for k in usual}
+
+
+def _unsteadiness(n_grams: Column) -> Column:
+    """How much the fit of clean texts varies: short texts by chance, long ones by their subject."""
+    return F.sqrt(1 / F.greatest(n_grams, F.lit(1)) + 1 / STEADY_GRAMS)
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents whose text is in one of the languages that ``lang`` names, all columns unchanged.
 
-    Texts without letters go, and so do texts whose most likely language is less likely than ``MIN_SCORE``.
+    Texts without letters go, and so do texts whose most likely language is less likely than ``MIN_SCORE`` or whose fit lies
+    far below that of labelled texts in that language.
     """
+    limits = least_fits(spark, documents)
     judged = documents.select(F.struct("*").alias("row"), language_of(spark, F.col("text"), train(documents)).alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_SCORE)).select("row.*")
+    kept = (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_SCORE)
+    if limits:
+        limit = F.create_map(*(x for k, (least, far) in limits.items() for x in (F.lit(k), F.array(F.lit(least), F.lit(far)))))[F.col("found.lang_pred")]
+        kept &= F.coalesce(F.col("found.fit") >= limit[0] - limit[1] * _unsteadiness(F.col("found.n_grams")), F.lit(True))
+    return judged.where(kept).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,4 +206,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = train(documents.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), language_of(spark, F.col("text"), model).alias("found"))
-            .select("doc_id", "held_out", "found.*"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
