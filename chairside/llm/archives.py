@@ -176,17 +176,19 @@ def captures(records: DataFrame) -> DataFrame:
         rows = about.where(F.col("kind") == kind)
         asked = named(rows, "record_id").withColumnRenamed("capture", "record_id")
         found = asked.join(known, "name").groupBy("record_id").agg(F.min("capture").alias("capture"))
-        known = known.union(found.select("record_id", "capture"))
+        known = known.union(found)
+        found = found.withColumn("kind", F.lit(kind))
         owned = found if owned is None else owned.union(found)
     record = F.struct(*RECORD)
-    joined = written(about.join(owned, "record_id").groupBy("capture", "kind").agg(F.min(record).alias("record")), "capture-records")
-    alone = about.join(joined.select("record.record_id"), "record_id", "left_anti")
+    least = owned.groupBy("capture", "kind").agg(F.min("record_id").alias("record_id"))
+    joined = written(about.join(least.select("capture", "record_id"), "record_id", "left")
+                     .groupBy("record_id", "capture", "kind").agg(F.min(record).alias("record")), "capture-records")
     result = content.select(F.col("record_id").alias("capture"), record.alias("content"))
     for kind in ABOUT:
         result = result.join(joined.where(F.col("kind") == kind).select("capture", F.col("record").alias(kind)), "capture", "left")
-    nothing = F.lit(None).cast(content.select(record.alias("r")).schema["r"].dataType)
-    own = lambda kind: F.when(F.col("kind") == kind, record).alias(kind)
-    return result.select("content", *ABOUT).union(alone.select(nothing.alias("content"), *map(own, ABOUT)))
+    nothing = F.lit(None).cast(joined.schema["record"].dataType)
+    own = lambda kind: F.when(F.col("kind") == kind, F.col("record")).alias(kind)
+    return result.select("content", *ABOUT).union(joined.where("capture is null").select(nothing.alias("content"), *map(own, ABOUT)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, least_revisit_bytes: int = 0) -> DataFrame:
