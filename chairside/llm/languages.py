@@ -22,9 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.llm.words import slices
+
 TRAINING_ROWS = 10_000
 FEATURE_BITS = 16
 SMOOTHING = 0.5
@@ -144,16 +146,21 @@ def train(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS) -> Langua
     return LanguageModel(languages, counts, np.array([rows[k] for k in languages], dtype=float))
 
 
-def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, ``score`` (0 to 1), ``fit`` and ``n_grams`` for a text column."""
+def with_language(spark: SparkSession, texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``texts`` with ``lang_pred``, ``score`` (0 to 1), ``fit`` and ``n_grams`` in place of the column ``text``."""
     shared = spark.sparkContext.broadcast(model)
+    others = [c for c in texts.columns if c != "text"]
 
-    @F.arrow_udf("lang_pred string, score double, fit double, n_grams long")
-    def predict(texts: pa.Array) -> pa.Array:
-        names, *numbers = shared.value.predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *map(pa.array, numbers)], ["lang_pred", "score", "fit", "n_grams"])
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            langs, *numbers = shared.value.predict(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(langs, pa.string()), *map(pa.array, numbers)],
+                                             [*others, "lang_pred", "score", "fit", "n_grams"])
 
-    return predict(text)
+    kept = texts.select(others).schema
+    for name, kind in (("lang_pred", "string"), ("score", "double"), ("fit", "double"), ("n_grams", "long")):
+        kept = kept.add(name, kind)
+    return texts.mapInArrow(predict, kept)
 
 
 def least_fits(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[float, float]]:
@@ -169,20 +176,20 @@ def least_fits(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[floa
         return {}
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, HELD_OUT_ROWS / n))))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) / (1 << 20)
-    found = (rows.where(draw < share[F.col("lang")]).select("lang", language_of(spark, F.col("text"), train(labelled.where(~held_out))).alias("found"))
-             .where("lang = found.lang_pred").select("lang", "found.fit", _unsteadiness(F.col("found.n_grams")).alias("unit")).toArrow())
-    lang, fit, unit = (found.column(c).to_numpy() for c in ("lang", "fit", "unit"))
+    found = (with_language(spark, rows.where(draw < share[F.col("lang")]).select("lang", "text"), train(labelled.where(~held_out)))
+             .where("lang = lang_pred").select("lang", "fit", "n_grams").toArrow())
+    lang, fit, n_grams = (found.column(c).to_numpy() for c in ("lang", "fit", "n_grams"))
     if len(lang) < LEAST_HELD_OUT:
         return {}
     usual = {k: float(np.median(fit[lang == k])) for k in set(lang)}
-    away = np.abs(fit - np.array([usual[k] for k in lang])) / unit
+    away = np.abs(fit - np.array([usual[k] for k in lang])) / _unsteadiness(n_grams)
     spread = lambda some: float(np.quantile(some, 0.95))
     return {k: (usual[k] - FAR_BELOW, FAR * max(spread(away), spread(away[lang == k]))) for k in usual}
 
 
-def _unsteadiness(n_grams: Column) -> Column:
+def _unsteadiness(n_grams: np.ndarray) -> np.ndarray:
     """How much the fit of clean texts varies: short texts by chance, long ones by their subject."""
-    return F.sqrt(1 / F.greatest(n_grams, F.lit(1)) + 1 / STEADY_GRAMS)
+    return np.sqrt(1 / np.maximum(n_grams, 1) + 1 / STEADY_GRAMS)
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -191,13 +198,17 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame) -> DataFrame
     Texts without letters go, and so do texts whose most likely language is less likely than ``MIN_SCORE`` or whose fit lies
     far below that of labelled texts in that language.
     """
-    limits = least_fits(spark, documents)
-    judged = documents.select(F.struct("*").alias("row"), language_of(spark, F.col("text"), train(documents)).alias("found"))
-    kept = (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_SCORE)
-    if limits:
-        limit = F.create_map(*(x for k, (least, far) in limits.items() for x in (F.lit(k), F.array(F.lit(least), F.lit(far)))))[F.col("found.lang_pred")]
-        kept &= F.coalesce(F.col("found.fit") >= limit[0] - limit[1] * _unsteadiness(F.col("found.n_grams")), F.lit(True))
-    return judged.where(kept).select("row.*")
+    shared = spark.sparkContext.broadcast((train(documents), least_fits(spark, documents)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, limits = shared.value
+        for batch in slices(batches, "text"):
+            langs, score, fit, n_grams = model.predict(batch.column("text").to_pylist())
+            least, far = np.array([limits.get(k, (-np.inf, 0.0)) for k in langs]).T
+            known = np.array(langs) != UNKNOWN
+            yield batch.filter(pa.array(known & (score >= MIN_SCORE) & (fit >= least - far * _unsteadiness(n_grams))))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,5 +216,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = train(documents.where(~held_out))
-    return (documents.select("doc_id", held_out.alias("held_out"), language_of(spark, F.col("text"), model).alias("found"))
-            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+    rows = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return with_language(spark, rows, model).select("doc_id", "held_out", "lang_pred", "score")
