@@ -67,6 +67,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """A folder under the shared folder that later sessions find again. Without the setting it lasts as long as the session's own."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/{name}"
+
+
 def read_partitioned(spark: SparkSession, path: str):
     """Read a Parquet table partitioned into many folders."""
     return spark.read.parquet(path)

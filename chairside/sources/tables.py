@@ -1,22 +1,20 @@
 """Declared schemas of the practice's raw tables and the loader that enforces them.
 
 Every table is read with its declared schema. Columns the store treats as optional may be
-absent from older files; they are added with the column default the store declares. A column
+absent from older files; Spark's reader fills them with the column default the store declares. A column
 that is present with another type fails the load instead of being coerced silently.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chairside.session import is_file
+from chairside.sources.checked import SchemaMismatch, check_files, problem
 
 L, I, D, S, TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
@@ -33,6 +31,11 @@ class TableSpec:
     # Column defaults of the store, applied to optional columns missing from a file.
     defaults: dict[str, object] = field(default_factory=dict)
 
+    def reading_schema(self) -> T.StructType:
+        """The schema with its defaults in the form in which Spark's reader applies them to files without the column."""
+        return T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": repr(default)} if default is not None else {})
+                             for f in self.schema.fields for default in [self.defaults.get(f.name)]])
+
 
 TABLES: dict[str, TableSpec] = {
     spec.name: spec
@@ -125,56 +128,39 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """A stored column has another type than the declared one, or a required column is absent."""
-
-
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns in declared order, adding absent optional ones with defaults."""
-    present = {f.name: f.dataType for f in df.schema.fields}
-    cols: list[Column] = []
-    for fld in spec.schema.fields:
-        if fld.name in present:
-            if present[fld.name] != fld.dataType:
-                raise SchemaMismatch(
-                    f"{spec.name}.{fld.name}: stored {present[fld.name].simpleString()}, "
-                    f"declared {fld.dataType.simpleString()}")
-            cols.append(F.col(fld.name))
-        elif fld.name in spec.required:
-            raise SchemaMismatch(f"{spec.name}: required column {fld.name} is missing")
-        else:
-            cols.append(F.lit(spec.defaults.get(fld.name)).cast(fld.dataType).alias(fld.name))
-    return df.select(*cols)
+    wrong = problem(spec.name, df.schema, spec.schema, spec.required)
+    if wrong:
+        raise SchemaMismatch(wrong)
+    return df.select(*(F.col(f.name) if f.name in df.columns else F.lit(spec.defaults.get(f.name)).cast(f.dataType).alias(f.name)
+                       for f in spec.schema.fields))
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    A table may be a folder of files written at different times. The schema of every file is checked
-    (footers only), and files that hold the same columns are read together, so an optional column gets its default
-    only in files that lack it.
+    A table may be a folder of files written at different times. New files are checked by one job, and all are read together;
+    an optional column gets its default only in files that lack it.
     """
     spec = TABLES[table]
     path = table_path(data_dir, table)
-    files = spark.read.parquet(path)
-    names = files.inputFiles()
-    if len(names) < 2:
-        return _declared(files, spec)
-    with ThreadPoolExecutor(16) as pool:
-        schemas = list(pool.map(lambda name: spark.read.parquet(unquote(name)).schema, names))
-    alike: dict[tuple, list[str]] = {}
-    for name, schema in zip(names, schemas):
-        alike.setdefault(tuple((f.name, f.dataType) for f in schema), []).append(unquote(name))
-    return reduce(DataFrame.union, [_declared(spark.read.parquet(*group), spec) for group in alike.values()])
+    files = spark.read.schema(spec.reading_schema()).parquet(path)
+    if len(files.inputFiles()) < 2:
+        stored = spark.read.parquet(path)
+        same = [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in spec.schema]
+        return stored if same else conform(stored, spec)
+    check_files(spark, path, table, spec.schema, spec.required)
+    return _without_defaults(files)
 
 
-def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
-    same = [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in spec.schema]
-    return df if same else conform(df, spec)
+def _without_defaults(df: DataFrame) -> DataFrame:
+    """Drop the reader's defaults from the schema, so that tables written from ``df`` don't carry them on."""
+    return df.select(*(F.col(f.name).alias(f.name, metadata={}) if f.metadata else F.col(f.name) for f in df.schema.fields))
 
 
 class Snapshot:
@@ -206,17 +192,17 @@ class Tables:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of new files with its declared schema.
+    """Read one table as a stream of new files with its declared schema; files without an optional column get its default.
 
     A table stored as a folder streams its files; a table stored as one file streams from its
     parent folder filtered to that file name.
     """
     spec = TABLES[table]
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(spec.schema)
+    reader = spark.readStream.schema(spec.reading_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
         folder, _, name = path.rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return _without_defaults(reader.option("pathGlobFilter", name).parquet(folder))
+    return _without_defaults(reader.parquet(path))
