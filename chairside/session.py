@@ -93,3 +93,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file where Spark would read it."""
     status = _status(spark, path)
     return status is not None and status.isFile()
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a path pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [status.getPath().getName() for status in found or []]
+
+
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()

@@ -2,6 +2,6 @@
 
 Each stream reads its source table as new files arrive, keeps its progress (and state) in a
 checkpoint folder and writes through ``foreachBatch`` in a way that a replayed micro-batch
-cannot write twice: appends are filtered against what the sink already holds, and changelog
-partitions are keyed by the batch id and overwritten when a batch is replayed.
+cannot write twice: appends are filtered against what the sink already holds, and changelogs
+count one run per batch id, however often a batch is replayed.
 """

@@ -1,4 +1,4 @@
-"""The audit feed as a stream: every activity record appended once to a day-partitioned table."""
+"""The audit feed as a stream: every activity record appended once to a table partitioned by month."""
 
 from __future__ import annotations
 
@@ -6,22 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.plans.admin import ACTIVITY_COLUMNS
-from chairside.session import read_partitioned, run_folder
+from chairside.session import run_folder
 from chairside.sources.tables import stream
-from chairside.streaming.common import by_day, not_yet_in
+from chairside.streaming.runs import Runs
+
+
+def _audit(spark: SparkSession, audit_dir: str) -> Runs:
+    """Files of one month are rewritten into few when runs are merged; ranges of ids keep a busy month spread over tasks."""
+    return Runs(spark, audit_dir, lambda rows: rows.repartitionByRange("month", "id"), ("month",))
+
+
+def audit_table(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """Every audit record that the stream has appended, with its ``month`` as partition column."""
+    return _audit(spark, audit_dir).read()
 
 
 def start_activity_append(source: DataFrame, audit_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that appends new audit records to ``audit_dir`` (partitioned by day).
+    """Start the stream that appends new audit records to the table in ``audit_dir``, partitioned by month.
 
-    Replays (same id) are dropped within a batch and against the day partitions of the table;
+    Replays (same id) are dropped within a batch and against the months of the table that the batch touches;
     late records are appended like any other, nothing is dropped for lateness.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["id"]).withColumn("day", F.to_date("created_at")).persist()
-        new = not_yet_in(rows, audit_dir, "id", "day").select(*ACTIVITY_COLUMNS, "day")
-        by_day(new, "id", rows.count()).write.mode("append").partitionBy("day").parquet(audit_dir)
-        rows.unpersist()
+        table = _audit(batch.sparkSession, audit_dir)
+        new = batch.dropDuplicates(["id"]).withColumn("month", F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit("none")))
+        have = table.read(before=batch_id)
+        if have is not None:
+            known = have.join(new.select("month").distinct(), "month", "left_semi").select("id")
+            new = new.join(known, "id", "left_anti")
+        table.write(new.select(*ACTIVITY_COLUMNS, "month").repartitionByRange("month", "id"), batch_id)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -35,7 +48,7 @@ def stream_activity_append(spark: SparkSession, data_dir: str, out_dir: str | No
     q = start_activity_append(stream(spark, data_dir, "activity_log", max_files_per_trigger), f"{out}/activity_log",
                               f"{out}/_checkpoint")
     q.awaitTermination()
-    return read_partitioned(spark, f"{out}/activity_log").select(*ACTIVITY_COLUMNS)
+    return audit_table(spark, f"{out}/activity_log").select(*ACTIVITY_COLUMNS)
 
 
 STREAM_ACTIVITY_APPEND_SQL = """

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chairside.plans.chart import LATEST_TOOTH_STATUS_SQL, TOOTH_STATES
 from chairside.functions import text
-from chairside.session import read_partitioned, run_folder
+from chairside.session import run_folder
 from chairside.sources.snapshots import publish
 from chairside.sources.tables import Tables, stream
-from chairside.streaming.common import overwrite_batch, use_rocksdb_state
+from chairside.streaming.common import use_rocksdb_state
+from chairside.streaming.runs import Runs
 
 
 def valid_changes(source: DataFrame, patients: DataFrame) -> DataFrame:
@@ -25,24 +26,30 @@ def valid_changes(source: DataFrame, patients: DataFrame) -> DataFrame:
 def start_latest_tooth(source: DataFrame, patients: DataFrame, changelog: str, checkpoint: str,
                        available_now: bool = True):
     """Keep max(updated_at, status, notes) per (patient, tooth) in streaming state; every
-    micro-batch writes the keys it changed to its own changelog partition."""
+    micro-batch adds the keys it changed to the changelog."""
     best = F.max(F.struct("updated_at", "status", "notes_key")).alias("best")
     state = valid_changes(source, patients).groupBy("patient_id", "tooth_key").agg(best)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, changelog, batch_id)
+        _log(batch.sparkSession, changelog).write(batch, batch_id)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _latest(log: DataFrame) -> DataFrame:
+    return log.groupBy("patient_id", "tooth_key").agg(F.max("best").alias("best"))
+
+
+def _log(spark: SparkSession, changelog: str) -> Runs:
+    return Runs(spark, changelog, _latest)
+
+
 def current_chart(spark: SparkSession, changelog: str) -> DataFrame:
     """The chart from the changelog: per key the greatest state written by any batch."""
-    log = read_partitioned(spark, changelog)
-    latest = log.groupBy("patient_id", "tooth_key").agg(F.max("best").alias("best"))
-    return latest.select("patient_id", F.col("tooth_key").alias("tooth_num"), F.col("best.status").alias("status"),
-                         F.col("best.notes_key").alias("notes"), F.col("best.updated_at").alias("updated_at"))
+    return _latest(_log(spark, changelog).read()).select("patient_id", F.col("tooth_key").alias("tooth_num"), F.col("best.status").alias("status"),
+        F.col("best.notes_key").alias("notes"), F.col("best.updated_at").alias("updated_at"))
 
 
 def stream_latest_tooth(spark: SparkSession, data_dir: str, out_dir: str | None = None,

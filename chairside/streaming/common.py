@@ -33,13 +33,6 @@ def not_yet_in(batch: DataFrame, sink: str, key: str, part: str) -> DataFrame:
     return batch.join(have, batch[key] == have["_have"], "left_anti")
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the output of one micro-batch into its own ``batch_id`` partition; a replay of the
-    same batch replaces that partition instead of adding to it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 def by_day(df: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """Group the rows of each day before a day-partitioned write: into one task, or for a large batch into several by a
     hash of ``key``, so that a batch from a single day isn't left to one task."""

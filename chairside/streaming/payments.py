@@ -8,7 +8,7 @@ id, so they are unique and the same on a replay.
 
 Plan balances are kept as per (plan, day) block summaries of the posted amounts: a batch
 recomputes the blocks it touched from the sink (reading only the touched day partitions) and
-writes them to its own changelog partition. A plan's balance and completion then come from its
+adds them to the changelog. A plan's balance and completion then come from its
 latest blocks combined in day order, which is exact whatever order the entries arrived in.
 """
 
@@ -21,13 +21,13 @@ from chairside.operators.running import block_summaries, combine_blocks
 from chairside.plans.postings import MONEY, POST_PAYMENT_ENTRIES_SQL, classify_entries, new_payments, payment_id_base
 from chairside.session import path_exists, read_partitioned, run_folder
 from chairside.sources.tables import Tables, stream
-from chairside.streaming.common import by_day, not_yet_in, overwrite_batch
-
+from chairside.streaming.common import by_day, not_yet_in
+from chairside.streaming.runs import Runs
 
 
 def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFrame, base_id: int, state_dir: str,
                           available_now: bool = True):
-    sink, quarantine, blocks = f"{state_dir}/payments", f"{state_dir}/rejected", f"{state_dir}/blocks"
+    sink, quarantine = f"{state_dir}/payments", f"{state_dir}/rejected"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,7 +48,7 @@ def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFra
                              "left_semi")
         summary = block_summaries(posted.withColumn("amount", F.col("amount").cast(MONEY)), "treatment_plan_id", "day",
                                   [F.col("submitted_at"), F.col("entry_id")], "amount")
-        overwrite_batch(summary, blocks, batch_id)
+        _blocks(spark, state_dir).write(summary.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         rows.unpersist()
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/_checkpoint")
@@ -56,12 +56,19 @@ def start_payment_posting(source: DataFrame, plans: DataFrame, patients: DataFra
     return writer.start()
 
 
+def _newest(log: DataFrame) -> DataFrame:
+    """Per plan and day the summary written last."""
+    last = F.max("batch_id").over(Window.partitionBy("treatment_plan_id", "day"))
+    return log.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last")).drop("_last")
+
+
+def _blocks(spark: SparkSession, state_dir: str) -> Runs:
+    return Runs(spark, f"{state_dir}/blocks", _newest)
+
+
 def plan_balances(spark: SparkSession, state_dir: str, plans: DataFrame) -> DataFrame:
     """Current balance and status of every plan that received posted entries."""
-    log = read_partitioned(spark, f"{state_dir}/blocks")
-    newest = Window.partitionBy("treatment_plan_id", "day")
-    latest = log.withColumn("_last", F.max("batch_id").over(newest)).filter(F.col("batch_id") == F.col("_last"))
-    peaks = combine_blocks(latest, "treatment_plan_id", "day")
+    peaks = combine_blocks(_newest(_blocks(spark, state_dir).read()), "treatment_plan_id", "day")
     p = plans.select(F.col("id").alias("plan_id"), "total_cost", "amount_paid", "status")
     rows = peaks.join(p, peaks.treatment_plan_id == p.plan_id, "inner")
     stored = F.col("amount_paid").cast(MONEY)

@@ -1,8 +1,6 @@
 """Each stream, fed a table in several files over two runs (a stop and a restart from the same
 checkpoint, with replayed rows in a later file), ends in the same result as its batch job."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from chairside.plans import postings
@@ -41,10 +39,11 @@ def test_activity_stream_equals_distinct_ids(spark, sf0001, scratch):
         activity.start_activity_append(source, f"{out}/audit", f"{out}/ck").awaitTermination()
 
     feed(spark, log, f"{src}/activity_log.parquet", run)
-    got = spark.read.parquet(f"{out}/audit").drop("day")
+    got = activity.audit_table(spark, f"{out}/audit").drop("month")
     assert got.count() == got.select("id").distinct().count() == log.select("id").distinct().count()
     assert got.exceptAll(log.dropDuplicates(["id"])).count() == 0
-    assert any(name.startswith("day=") for name in os.listdir(f"{out}/audit"))
+    days = log.select(F.to_date("created_at")).distinct().count()
+    assert len(activity.audit_table(spark, f"{out}/audit").inputFiles()) < days  # ten batches, each of many days
 
 
 def test_tooth_stream_equals_batch_chart(spark, sf0001, scratch):
