@@ -81,8 +81,9 @@ def lookup(c: Column, mapping: dict[str, str], otherwise: Column | None = None)
 
 
 def money_text(v: Column) -> Column:
-    """Thousands-separated number: whole values without decimals ('300,000', '-5,000'), others
+    """Thousands-separated number: whole values without decimals ('300,000', '-5,000', '0' for minus zero too), others
     rounded to two decimals, ties to even on the exact double ('1,234.50')."""
+    v = v + F.lit(0.0)
     return F.when(v.isNull(), F.lit(None)).when(v == F.floor(v), F.format_number(v, 0)).otherwise(F.format_number(v, 2))
 
 

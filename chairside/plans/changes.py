@@ -257,6 +257,29 @@ def delete_patients(tables: dict[str, DataFrame], ids: DataFrame, out_dir: str)
     return gone.join(counts, "patient_id", "left").select("patient_id", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in owned))
 
 
+MERGED_TABLES = ["treatment_plans", "payments", "payment_entries", "appointments", "tooth_changes", "prescriptions"]
+
+
+def merge_patients(tables: dict[str, DataFrame], pairs: DataFrame, out_dir: str) -> DataFrame:
+    """Move everything recorded under a duplicate patient to the one kept, and take the duplicate off the register.
+
+    ``pairs`` names each duplicate once (``patient_id``) with the patient kept (``kept_id``), who isn't a duplicate. ``tables`` holds the register and the
+    tables of ``MERGED_TABLES``; all are written anew. Returns, per duplicate, how many rows moved in each table.
+    """
+    pairs = pairs.select(F.col("patient_id").alias("_from"), F.col("kept_id").alias("_to"))
+    publish(tables["patients"].join(pairs, F.col("id") == F.col("_from"), "left_anti"), f"{out_dir}/patients")
+    moved = []
+    for name in MERGED_TABLES:
+        df = tables[name]
+        publish(df.join(pairs, df.patient_id == pairs._from, "left").select(
+            *(F.coalesce("_to", c).alias(c) if c == "patient_id" else F.col(c) for c in df.columns)), f"{out_dir}/{name}")
+        moved.append(df.groupBy("patient_id").agg(F.count("*").alias("n")).withColumn("kind", F.lit(name)))
+    counts = reduce(DataFrame.union, moved).join(pairs, F.col("patient_id") == F.col("_from"), "left_semi")
+    counts = counts.groupBy("patient_id").agg(*(F.sum(F.when(F.col("kind") == name, F.col("n"))).alias(name) for name in MERGED_TABLES))
+    return pairs.join(counts, F.col("_from") == F.col("patient_id"), "left").select(
+        F.col("_from").alias("patient_id"), F.col("_to").alias("kept_id"), *(F.coalesce(n, F.lit(0)).alias(n) for n in MERGED_TABLES))
+
+
 # ----------------------------------------------------------------------------- plans
 
 def delete_plans(plans: DataFrame, payments: DataFrame, plan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -117,6 +117,11 @@ def patient_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_list(Tables(spark, data_dir).patients, "live", "full_name")
 
 
+def finance_patient_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All patients by id, soft-deleted ones included, as offered for a new plan or payment."""
+    return pick_list(Tables(spark, data_dir).patients, "all", "patient_id")
+
+
 def recent_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most recently registered patients, deleted ones included."""
     p = Tables(spark, data_dir).patients
@@ -199,6 +204,10 @@ SELECT row_number() OVER (ORDER BY full_name COLLATE "binary", id) AS pos, id AS
 FROM patients WHERE is_deleted = 0
 """
 
+FINANCE_PATIENT_LIST_SQL = """
+SELECT row_number() OVER (ORDER BY id) AS pos, id AS patient_id, full_name FROM patients
+"""
+
 RECENT_PATIENTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC) AS INTEGER) AS rank, id AS patient_id,
        full_name, phone, is_deleted, created_at

@@ -33,7 +33,14 @@ class Runs:
         return min(names) if names else None
 
     def _cover(self, start: int, end: int | None) -> list[str]:
-        """The fewest runs that hold all batches from ``start`` up to ``end``, or up to the last one."""
+        """Folders of the fewest runs that hold all batches from ``start`` up to ``end``, or up to the last one."""
+        return [f"{self.path}/runs/run={name}" for name in self._walk(start, end)[0] if not name.endswith("-empty")]
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch."""
+        return self._walk(0, None)[1]
+
+    def _walk(self, start: int, end: int | None) -> tuple[list[str], int]:
         found = []
         while end is None or start < end:
             for level in range(_LEVELS, -1, -1):
@@ -44,7 +51,7 @@ class Runs:
                     break
             else:
                 break
-        return [f"{self.path}/runs/run={name}" for name in found if not name.endswith("-empty")]
+        return found, start
 
     def _put(self, rows: DataFrame, level: int, start: int) -> None:
         name = f"{level}-{start}-{uuid.uuid4().hex[:12]}"

@@ -44,9 +44,9 @@ def test_strict_day_keeps_only_real_iso_days(spark):
 
 
 def test_money_text(spark):
-    values = [300000.0, 1234.5, -5000.0, 0.0, 0.125, 2.675, 1234567.891, None, -0.5]
+    values = [300000.0, 1234.5, -5000.0, 0.0, 0.125, 2.675, 1234567.891, None, -0.5, -0.0]
     got = [r[0] for r in one_col(spark, values, "double").select(text.money_text(F.col("v"))).collect()]
-    assert got == ["300,000", "1,234.50", "-5,000", "0", "0.12", "2.67", "1,234,567.89", None, "-0.50"]
+    assert got == ["300,000", "1,234.50", "-5,000", "0", "0.12", "2.67", "1,234,567.89", None, "-0.50", "0"]
 
 
 @settings(max_examples=60, deadline=None)
