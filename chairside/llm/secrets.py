@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,9 +55,10 @@ def candidates(text: str) -> list[tuple[int, int, int, int, int, bool]]:
     spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
-    covered = [(s[0], s[2]) for s in spans]
+    covered = sorted((s[0], s[2]) for s in spans)
+    starts, furthest = [a for a, _ in covered], [0, *accumulate((b for _, b in covered), max)]
     spans += [(m.start(), 3, m.end(), m.start()) for m in RANDOM.finditer(text)
-              if _looks_random(m.group()) and not any(a < m.end() and m.start() < b for a, b in covered)]
+              if _looks_random(m.group()) and furthest[bisect_left(starts, m.end())] <= m.start()]
     digest = lambda s: int.from_bytes(hashlib.blake2b(text[s[3]:s[2]].encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
     secret = lambda value: len(set(value)) >= MIN_CHARACTERS and not PLACEHOLDER.fullmatch(value)
     return sorted((*s, digest(s), secret(text[s[3]:s[2]])) for s in spans)

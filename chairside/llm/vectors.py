@@ -15,7 +15,10 @@ graph therefore holds each distinct vector once, and what is found counts for al
 
 Centres are fitted on a bounded sample (``SAMPLE`` vectors); all vectors are indexed. Vectors that are null or zero, or hold
 null or non-finite numbers, and vectors without a label link with nothing. Vectors of different length are never
-compared. Rows that repeat an id count as one vector.
+compared. Of rows that repeat an id, only the one with the least label and vector is compared; each gets its result.
+
+Of two near vectors, the one farther from its own centre is always looked up where the other is indexed. It alone reports the pair, which
+counts for both, so links are counted once and from both ends.
 """
 
 from __future__ import annotations
@@ -165,7 +168,9 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
     itself included) and ``kept`` (it is that vector)."""
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("v"))
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).withColumn("family", F.xxhash64("label", F.size("v")))
+    usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
+    usable = written(usable.groupBy("vec_id").agg(F.min(F.struct("label", "v")).alias("least")).select("vec_id", "least.*")
+                     .withColumn("family", F.xxhash64("label", F.size("v"))), "usable-vectors")
 
     sizes = usable.groupBy(F.size("v").alias("n"), "family").count().groupBy("n").agg(F.sum("count").alias("all"), F.max("count").alias("most")).collect()
     middle = {}
@@ -175,7 +180,7 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
         if some.num_rows:
             middle[s["n"]] = centres(_unit(some["v"]), min(-(-s["most"] // SHARD), MAX_CENTRES, some.num_rows))
     shared = spark.sparkContext.broadcast(middle)
-    reach = np.arccos(cosine)
+    reach = np.arccos(cosine) + 1e-6
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per vector and shard where it is looked up, ``home`` where it is indexed."""
@@ -187,21 +192,23 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
                 row, shard = np.nonzero(angle <= angle.min(1, keepdims=True) + reach)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([taken.column("vec_id"), taken.column("family"), taken.column("v"), pa.array(shard),
-                                                  pa.array(angle.argmin(1)[row] == shard)], ["vec_id", "family", "v", "shard", "home"])
+                                                  pa.array(angle.argmin(1)[row] == shard), pa.array(angle.min(1)[row])], ["vec_id", "family", "v", "shard", "home", "away"])
 
-    dealt = written(usable.select("vec_id", "family", "v").mapInArrow(deal, "vec_id long, family long, v array<double>, shard long, home boolean"), "vectors")
+    dealt = written(usable.select("vec_id", "family", "v").mapInArrow(deal, "vec_id long, family long, v array<double>, shard long, home boolean, away double"), "vectors")
     blocks = dealt.groupBy("family", "shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own, other = F.pmod(F.xxhash64("vec_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     placed = dealt.join(blocks, ["family", "shard"]).withColumn("own", own).select("*", other)
     task = lambda query: F.xxhash64("family", "shard", *(("own", "other") if query else ("other", "own"))).alias("task")
-    met = (placed.select(task(True), "vec_id", "v", F.lit(True).alias("query"))
-           .union(placed.where("home").select(task(False), "vec_id", "v", F.lit(False))))
+    met = (placed.select(task(True), "vec_id", "v", "away", F.lit(True).alias("query"))
+           .union(placed.where("home").select(task(False), "vec_id", "v", "away", F.lit(False))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "task"):
             query = group["query"].to_numpy()
             ids, vectors = group["vec_id"].to_numpy(), _unit(group["v"])
             there, asked = ids[~query], ids[query]
+            away = group["away"].to_numpy()
+            away_there, away_asked = away[~query], away[query]
             if not len(there) or not len(asked):
                 continue
             first, which = _distinct(vectors[~query])
@@ -212,9 +219,11 @@ def near_duplicate_vectors(spark: SparkSession, embeddings: DataFrame, cosine: f
             counts = np.zeros(len(nodes), dtype=np.int64)
             for a in range(0, len(asked), QUERIES_AT_ONCE):
                 q, v = np.nonzero(graph.in_range(vectors[query][a:a + QUERIES_AT_ONCE], cosine, starts)[:, which])
-                q, v = np.searchsorted(nodes, asked[a + q]), np.searchsorted(nodes, there[v])
+                q = a + q
+                reports = (away_asked[q] > away_there[v]) | ((away_asked[q] == away_there[v]) & (asked[q] > there[v]))
+                q, v = np.searchsorted(nodes, asked[q[reports]]), np.searchsorted(nodes, there[v[reports]])
                 links[q, v] = links[v, q] = True
-                counts += np.bincount(q[q != v], minlength=len(nodes))
+                counts += np.bincount(q, minlength=len(nodes)) + np.bincount(v, minlength=len(nodes))
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(counts[some]), pa.nulls(len(some), pa.int64())], ["vec_id", "n", "root"])
             members, roots = linked_to_least(nodes, lambda i: links[i])

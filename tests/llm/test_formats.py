@@ -87,3 +87,21 @@ def test_equal_vectors_all_link(spark):
     rows += [(i + 5000, [float(x) * (1 + i / 7) for x in draw[1]], 1) for i in range(500)]
     got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert {got[i] for i in range(1001)} == {1000} and {got[i] for i in (1001, *range(5000, 5500))} == {500}
+
+
+def test_links_count_from_both_ends_over_several_shards(spark, monkeypatch):
+    import chairside.llm.vectors as module
+
+    monkeypatch.setattr(module, "SHARD", 100)
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(700, 12))
+    vectors = np.vstack([base, base + draw.normal(size=base.shape) * 0.05])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, rows[0], rows[0]], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark, table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    there = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[i].n_links for i in range(len(rows))])
+    assert (found <= there).all() and found.sum() >= 0.98 * there.sum()
+    groups = [got[i].component_id for i in range(len(rows))]
+    assert all((found[i] > 0) == (groups.count(groups[i]) > 1) for i in range(len(rows)))
