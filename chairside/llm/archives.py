@@ -183,12 +183,13 @@ def captures(records: DataFrame) -> DataFrame:
     least = owned.groupBy("capture", "kind").agg(F.min("record_id").alias("record_id"))
     joined = written(about.join(least.select("capture", "record_id"), "record_id", "left")
                      .groupBy("record_id", "capture", "kind").agg(F.min(record).alias("record")), "capture-records")
-    result = content.select(F.col("record_id").alias("capture"), record.alias("content"))
+    result = content.withColumn("capture", F.col("record_id"))
     for kind in ABOUT:
         result = result.join(joined.where(F.col("kind") == kind).select("capture", F.col("record").alias(kind)), "capture", "left")
     nothing = F.lit(None).cast(joined.schema["record"].dataType)
     own = lambda kind: F.when(F.col("kind") == kind, F.col("record")).alias(kind)
-    return result.select("content", *ABOUT).union(joined.where("capture is null").select(nothing.alias("content"), *map(own, ABOUT)))
+    # Nested only here, so that a payload nobody asks for isn't shuffled.
+    return result.select(record.alias("content"), *ABOUT).union(joined.where("capture is null").select(nothing.alias("content"), *map(own, ABOUT)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, least_revisit_bytes: int = 0) -> DataFrame:
