@@ -197,6 +197,6 @@ def archived_pages(spark: SparkSession, data_dir: str, least_revisit_bytes: int
     folder = f"{run_folder(spark, 'archives')}/warc"
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, least_revisit_bytes)
     found = captures(written(read_archives(spark, folder), "archive-records"))
-    note = lambda name: F.nullif(F.regexp_extract(F.decode("metadata.payload", "utf-8"), rf"(?m)^{name}: (-?\d+)", 1), F.lit("")).cast("long")
+    note = lambda name: F.regexp_extract(F.decode("metadata.payload", "utf-8"), rf"(?m)^{name}: (-?\d+)", 1).try_cast("long")
     return found.select(note("page-id").alias("page_id"), "content.payload_bytes", "content.payload_digest",
                         F.col("content.kind").alias("record_type"), note("same-payload-as").alias("refers_to"))
