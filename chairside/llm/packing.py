@@ -32,7 +32,7 @@ CAPACITY = 4096
 UNIT = 16
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 1_000_000
 PLACED_BYTES = 4 << 20
 _SEQUENCE_BITS = 33
 
