@@ -36,14 +36,29 @@ def first_free_ids(ids: DataFrame, id_col: str, m: int) -> DataFrame:
         return spark.createDataFrame([], "rank int, free_id bigint")
     used = ids.select(F.col(id_col).cast("bigint").alias("id")).filter(F.col("id") > 0).distinct()
     end = _enough(used, m)
-    ranked = global_position(used if end is None else used.where(F.col("id") <= end), [F.col("id").asc()], "r")
+    runs = free_runs(used if end is None else used.where(F.col("id") <= end))
+    return numbers_of(runs, 0, m)
+
+
+def free_runs(used: DataFrame) -> DataFrame:
+    """Runs of free ids between the distinct positive ids in ``used``: the ``j``-th free id is ``j + r`` for ``c < j <= e``.
+
+    The last run has no end (``e`` is NULL); runs without free ids are left out.
+    """
+    ranked = global_position(used, [F.col("id").asc()], "r")
     below = ranked.select("r", (F.col("id") - F.col("r")).alias("c"))
-    below = below.unionByName(spark.range(1).select(F.lit(0).cast("bigint").alias("r"),
-                                                    F.lit(0).cast("bigint").alias("c")))
-    after = below.select((F.col("r") - 1).alias("_r"), F.col("c").alias("_c_next"))
-    runs = (below.join(after, below.r == after._r, "left")
-            .select("r", "c", F.least(F.coalesce("_c_next", F.lit(m)), F.lit(m)).cast("bigint").alias("e"))
-            .filter(F.col("c") < F.col("e")))
+    below = below.unionByName(used.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("r"),
+                                                                F.lit(0).cast("bigint").alias("c")))
+    after = below.select((F.col("r") - 1).alias("_r"), F.col("c").alias("e"))
+    return (below.join(after, below.r == after._r, "left").select("r", "c", "e")
+            .filter(F.col("e").isNull() | (F.col("c") < F.col("e"))))
+
+
+def numbers_of(runs: DataFrame, taken: int, m: int) -> DataFrame:
+    """The ``m`` free ids after the first ``taken`` ones, as ``rank`` (1..m) and ``free_id``."""
+    last = F.lit(taken + m)
+    runs = (runs.filter((F.col("c") < last) & (F.col("e").isNull() | (F.col("e") > taken)))
+            .select("r", F.greatest("c", F.lit(taken)).cast("bigint").alias("c"), F.least(F.coalesce("e", last), last).cast("bigint").alias("e")))
     chunks = runs.select("r", "c", "e", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                              F.floor((F.col("e") - F.col("c") - 1) / CHUNK)
                                                              .cast("bigint"))).alias("k"))
@@ -51,4 +66,4 @@ def first_free_ids(ids: DataFrame, id_col: str, m: int) -> DataFrame:
     lo = F.col("c") + 1 + F.col("k") * CHUNK
     hi = F.least(F.col("e"), F.col("c") + (F.col("k") + 1) * CHUNK)
     js = chunks.select("r", F.explode(F.sequence(lo, hi)).alias("j"))
-    return js.select(F.col("j").cast("int").alias("rank"), (F.col("j") + F.col("r")).alias("free_id"))
+    return js.select((F.col("j") - taken).cast("int").alias("rank"), (F.col("j") + F.col("r")).alias("free_id"))
