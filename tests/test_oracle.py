@@ -12,6 +12,7 @@ MODULES = ["chairside.plans.arrears", "chairside.plans.ledger", "chairside.plans
            "chairside.plans.registry", "chairside.plans.chart", "chairside.plans.prescriptions",
            "chairside.plans.admin", "chairside.plans.postings", "chairside.plans.changes", "chairside.plans.quality",
            "chairside.plans.reminders", "chairside.plans.statements", "chairside.plans.summaries", "chairside.plans.search", "chairside.plans.analysis",
+           "chairside.plans.stored_register", "chairside.plans.filed_arrears",
            "chairside.sources.ingest", "chairside.streaming.activity", "chairside.streaming.chart",
            "chairside.streaming.payments"]
 
