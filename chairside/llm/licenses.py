@@ -3,15 +3,17 @@
 Documents are looked through for runs of three words that a template also has; most have none and are done. Around each
 cluster of such runs, text and template are aligned: words that occur once in both are anchors, the longest increasing
 subsequence of anchors is kept, and the gaps between them are aligned in turn. The share of the template's words that
-are matched is its coverage. Small changes, inserted names and reflowed lines cost little coverage.
+are matched is its coverage. Small changes, inserted names and reflowed lines cost little coverage. Where a template's runs start
+again, another copy of it begins, which is aligned by itself. Words that tell related licenses apart (versions, "Lesser",
+"NonCommercial") must all be there, and none that the template lacks.
 
-A place goes to the template of which most words are matched; of equal ones to the better covered, then to the first by name. Words are
-runs of letters and digits with A-Z lower-cased. Null texts hold nothing. Each row is judged by itself.
+A place goes to the template of which most words are matched; of equal ones to the better covered, then the shorter place, then the
+first by name. Words are runs of letters and digits with A-Z lower-cased. Null texts hold nothing. Each row is judged by itself.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +26,46 @@ from chairside.llm.words import ALPHANUMERIC, Words, slices
 MIN_COVERAGE = 0.8
 SEED_WORDS = 3
 
-# Notices and license texts by name, as their publishers word them; "..." stands where names and years go.
+# Parts of license names by which related licenses differ. Versions do as well.
+TELLING_WORDS = "Affero Lesser NC ND NoDerivatives NonCommercial SA ShareAlike"
+
+# Notices and license texts by name, as their publishers word them, without names, years and the numbers of lists.
 TEMPLATES = {
+    "AGPL-3.0-header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for
+        more details.""",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-4.0-short": "Licensed under CC BY 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-SA-4.0-short": "Licensed under CC BY-SA 4.0.",
+    "CC0-1.0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.""",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0-header": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+        details.""",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-3.0-header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
@@ -42,6 +74,11 @@ TEMPLATES = {
         details.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.1-header": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)
+        any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for
+        more details.""",
     "MIT": "Released under the MIT License.",
     "MIT-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -109,32 +146,64 @@ class _Templates:
         hashes = words.hashes.tolist()
         self.words = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         starts = words.windows(SEED_WORDS)
-        self.seeds: dict[int, set[int]] = {}
-        for h, t in zip(words.runs(starts, SEED_WORDS).tolist(), words.text_of[starts].tolist()):
-            self.seeds.setdefault(h, set()).add(t)
+        text = words.text_of[starts]
+        self.seeds: dict[int, dict[int, list[int]]] = {}  # word run -> template -> places in it
+        for h, t, j in zip(words.runs(starts, SEED_WORDS).tolist(), text.tolist(), (starts - words.first[text]).tolist()):
+            self.seeds.setdefault(h, {}).setdefault(t, []).append(j)
         self.sorted_seeds = np.sort(np.fromiter(self.seeds, np.uint64, len(self.seeds)))
+        known = Words(pa.array([TELLING_WORDS, " ".join(map(str, range(1, 100)))]), ALPHANUMERIC, lower=True)
+        first = known.first[1]
+        self.telling, numbers = set(known.hashes[:first].tolist()), set(known.hashes[first:].tolist())
+        self.needed = [{j for j, w in enumerate(template) if w in self.telling or w in numbers} for template in self.words]
+
+    def _stretches(self, length: int, n_words: int, at: list[int], places: list[list[int]]) -> set[tuple[int, int]]:
+        """Parts of a text that may hold one copy of a template of ``length`` words, given where the text shares word runs with it."""
+        copies, clusters, begins, last = [], [], [], -1
+        for i, js in enumerate(places):
+            far = i == 0 or at[i] - at[i - 1] > length // 2 + SEED_WORDS
+            j = js[0] if far else next((j for j in js if j > last), js[0])
+            if far:
+                clusters.append(i)
+            if far or j <= last:
+                copies.append(i)
+            begins.append(at[i] - j)
+            last = j
+        found = set()
+        for cuts in (copies, clusters):  # a cluster is also tried as a whole: its runs may stand in another order
+            for i, k in zip(cuts, [*cuts[1:], len(at)]):
+                lo, hi = at[i] - length, at[k - 1] + SEED_WORDS + length
+                if i:
+                    lo = max(lo, min(at[i], at[i - 1] + SEED_WORDS))
+                if k < len(at):
+                    hi = min(hi, max(at[k - 1] + SEED_WORDS, begins[k]))
+                found.add((max(0, lo), min(n_words, hi)))
+        return found
 
     def found(self, words: list[int], seeds: list[tuple[int, int]], min_coverage: float) -> list[dict]:
         """Places of templates in one text, given where it shares word runs with them."""
         places = []
-        by_template: dict[int, list[int]] = {}
+        by_template: dict[int, tuple[list[int], list[list[int]]]] = {}
         for at, h in seeds:
-            for t in self.seeds[h]:
-                by_template.setdefault(t, []).append(at)
-        for t, at in by_template.items():
+            for t, js in self.seeds[h].items():
+                ats, all_js = by_template.setdefault(t, ([], []))
+                ats.append(at)
+                all_js.append(js)
+        for t, (at, js) in by_template.items():
             template = self.words[t]
-            cuts = [0, *(i for i in range(1, len(at)) if at[i] - at[i - 1] > len(template) // 2 + SEED_WORDS), len(at)]
-            for a, b in zip(cuts, cuts[1:]):
-                lo, hi = max(0, at[a] - len(template)), min(len(words), at[b - 1] + SEED_WORDS + len(template))
+            for lo, hi in self._stretches(len(template), len(words), at, js):
                 matched = align(words[lo:hi], template)
                 coverage = len(matched) / len(template)
-                if coverage >= min_coverage:
-                    places.append((-len(matched), -coverage, self.names[t], lo + matched[0][0], lo + matched[-1][0] + 1))
-        taken: list[dict] = []
-        for _, coverage, name, start, end in sorted(places):
-            if all(end <= p["start"] or p["end"] <= start for p in taken):
-                taken.append({"license": name, "start": start, "end": end, "coverage": -coverage})
-        return sorted(taken, key=lambda p: p["start"])
+                if coverage < min_coverage or not self.needed[t] <= {j for _, j in matched}:
+                    continue
+                start, end = lo + matched[0][0], lo + matched[-1][0] + 1
+                if sum(w in self.telling for w in words[start:end]) == sum(w in self.telling for w in template):
+                    places.append((-len(matched), -coverage, end - start, self.names[t], start))
+        taken: list[tuple[int, int, str, float]] = []  # by place; none overlap
+        for _, coverage, length, name, start in sorted(places):
+            i = bisect(taken, (start,))
+            if (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or start + length <= taken[i][0]):
+                taken.insert(i, (start, start + length, name, -coverage))
+        return [{"license": name, "start": start, "end": end, "coverage": coverage} for start, end, name, coverage in taken]
 
 
 def find_licenses(spark: SparkSession, documents: DataFrame, templates: dict[str, str] | None = None,
