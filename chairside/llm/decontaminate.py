@@ -5,7 +5,8 @@ window is looked up, and hits are verified on the words themselves. Words are ru
 letters, digits and non-ASCII characters. An item with fewer than ``ngram`` words is one window of its own
 length; an item without words never matches.
 
-The broadcast set is built from at most ``SET_BYTES`` of benchmark text. A larger benchmark is cut by a hash
+The broadcast set is built from at most ``SET_BYTES`` of benchmark text. That much takes about 100 MB in each worker, and 600 MB on
+the driver while it is built. A larger benchmark is cut by a hash
 of its rows into as many parts as that takes and the documents are scanned once per part. Every part sees the
 original texts; passages are cut out only when the hits of all parts are known.
 
@@ -16,40 +17,68 @@ id mark words as hit but are not listed. Each row is judged by itself, so repeat
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.words import ALPHANUMERIC, Words, lists, slices
+from chairside.llm.words import ALPHANUMERIC, Words, joined, lists, slices
 
 NGRAM = 10
 SET_BYTES = 16 << 20
 _FILTER_BITS = 22
 
 
+class _Grams(NamedTuple):
+    """The different windows of one length, by hash: where one of each starts, and the items that hold it."""
+
+    hashes: np.ndarray
+    sample: np.ndarray
+    first_item: np.ndarray
+    items: np.ndarray
+    cells: np.ndarray  # the upper bits of each hash mark a cell of this small table, which most windows fail to hit
+
+
 class BenchmarkGrams:
-    """The n-grams of benchmark items, by length of the window."""
+    """The n-grams of benchmark items, by length of the window, in arrays that take about six times the memory of the text."""
 
     def __init__(self, ids: list, texts: list, ngram: int):
         words = Words(pa.array(texts, pa.large_string()), ALPHANUMERIC, lower=True)
-        self.by_length: dict[int, dict[int, dict[bytes, set]]] = {}
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-            n = min(ngram, int(b - a))
-            if not n:
+        words = Words(joined(words, np.ones(len(words), dtype=bool)), ALPHANUMERIC, lower=False)
+        self.ids, self.text = ids, words.data.tobytes()
+        self.starts, self.ends = words.starts.astype(np.int32), words.ends.astype(np.int32)
+        self.by_length: dict[int, _Grams] = {}
+        for n in np.unique(np.minimum(words.counts, ngram)).tolist():
+            starts = words.windows(n) if n else words.starts[:0]
+            item = words.text_of[starts]
+            own = np.minimum(words.counts, ngram)[item] == n
+            starts, item = starts[own], item[own]
+            if not len(starts):
                 continue
-            starts = np.arange(a, b - n + 1)
-            grams = self.by_length.setdefault(n, {})
-            for s, h in zip(starts.tolist(), words.runs(starts, n).tolist()):
-                grams.setdefault(h, {}).setdefault(_joined(words, s, n), set()).add(ids[i])
-        # The upper bits of each hash mark a cell of a small table that most windows fail to hit.
-        self.tables = {}
-        for n, grams in self.by_length.items():
-            hashes = np.sort(np.fromiter(grams, dtype=np.uint64, count=len(grams)))
-            table = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            table[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            self.tables[n] = (table, hashes)
+            a, b = words.runs(starts, n), words.runs(starts, n, kind=1)
+            order = np.lexsort((item, b, a))
+            a, b, starts, item = a[order], b[order], starts[order], item[order]
+            new = np.ones(len(a), dtype=bool)
+            new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+            listed = new.copy()
+            listed[1:] |= item[1:] != item[:-1]  # an item that repeats a window holds it once
+            cells = np.zeros(1 << _FILTER_BITS, dtype=bool)
+            cells[a >> np.uint64(64 - _FILTER_BITS)] = True
+            self.by_length[n] = _Grams(a[new], starts[new].astype(np.int32), np.append(np.flatnonzero(new[listed]), listed.sum()).astype(np.int32),
+                                       item[listed].astype(np.int32), cells)
+
+    def holders(self, n: int, at: int, window: bytes) -> set | None:
+        """Ids of the items that hold ``window``, whose hash is that of place ``at``; None if it only has an equal hash."""
+        grams = self.by_length[n]
+        for k in range(at, len(grams.hashes)):
+            if grams.hashes[k] != grams.hashes[at]:
+                break
+            s = grams.sample[k]
+            if self.text[self.starts[s]:self.ends[s + n - 1]] == window:
+                return {self.ids[i] for i in grams.items[grams.first_item[k]:grams.first_item[k + 1]].tolist()}
+        return None
 
 
 def _joined(words: Words, start: int, n: int) -> bytes:
@@ -60,19 +89,20 @@ def _scan(words: Words, grams: BenchmarkGrams) -> tuple[np.ndarray, list[set]]:
     """Which words are hit, and the items found in each text."""
     change = np.zeros(len(words) + 1, dtype=np.int64)
     items: list[set] = [set() for _ in words.counts]
-    for n, (table, hashes) in grams.tables.items():
+    for n, known in grams.by_length.items():
         starts = words.windows(n)
         found = words.runs(starts, n)
-        near = table[found >> np.uint64(64 - _FILTER_BITS)]
+        near = known.cells[found >> np.uint64(64 - _FILTER_BITS)]
         starts, found = starts[near], found[near]
-        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-        starts, found = starts[hashes[at] == found], found[hashes[at] == found]
+        at = np.minimum(np.searchsorted(known.hashes, found), len(known.hashes) - 1)
+        same = known.hashes[at] == found
+        starts, at = starts[same], at[same]
         texts = np.searchsorted(words.first, starts, side="right") - 1
         seen: dict[bytes, set | None] = {}
-        for s, h, t in zip(starts.tolist(), found.tolist(), texts.tolist()):
+        for s, k, t in zip(starts.tolist(), at.tolist(), texts.tolist()):
             raw = words.data[words.starts[s]:words.ends[s + n - 1]].tobytes()
             if raw not in seen:
-                seen[raw] = grams.by_length[n][h].get(_joined(words, s, n))
+                seen[raw] = grams.holders(n, k, _joined(words, s, n))
             if seen[raw] is not None:
                 items[t] |= seen[raw]
                 change[s] += 1
