@@ -9,6 +9,8 @@ Each row keeps the ``entry_id`` of its registration form (NULL for older patient
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,16 @@ class StoredRegister:
         self.spark, self.folder = spark, folder.rstrip("/")
         self.table = Parted(spark, f"{self.folder}/patients", "id")
 
+    def _new(self, name: str) -> str:
+        """A new folder beside the patients for numbers that later versions refer to."""
+        return f"{self.folder}/numbers/{name}-{uuid.uuid4().hex[:12]}"
+
     def start(self, patients: DataFrame, parts: int | None = None) -> None:
         """Store ``patients`` and the numbers free among them. A register that was started already stays as it is."""
         if self.table.exists():
             return
         used = patients.select(F.col("id").cast("bigint").alias("id")).where("id > 0").distinct()
-        runs = run_folder(self.spark, "free-numbers")
+        runs = self._new("free")
         publish(free_runs(used).repartitionByRange("c").sortWithinPartitions("c"), runs)
         self.table.create(patients.withColumn("entry_id", F.lit(None).cast("bigint")), parts, {"runs": runs, TAKEN: "0", RETURNED: ""})
 
@@ -74,7 +80,7 @@ class StoredRegister:
             n_reused = reused.count()
             if n_reused:
                 left = self._returned(notes).join(reused.select("free_id"), "free_id", "left_anti")
-                notes[RETURNED] = run_folder(self.spark, "returned-numbers")
+                notes[RETURNED] = self._new("returned")
                 publish(left, notes[RETURNED])
             self.table.change(added, lambda rows: rows.unionByName(added), notes | {TAKEN: str(int(notes[TAKEN]) + m - n_reused)})
         return added
@@ -92,7 +98,7 @@ class StoredRegister:
         named = ids.select(F.col("id").cast("bigint").alias("_gone")).distinct()
         gone = self.table.read().select(F.col("id").cast("bigint").alias("free_id")).where("free_id > 0").distinct()
         gone = gone.join(named, F.col("free_id") == F.col("_gone"), "left_semi")
-        folder = run_folder(self.spark, "returned-numbers")
+        folder = self._new("returned")
         publish(self._returned(notes).union(gone), folder)
         return self.table.change(ids, lambda rows: rows.join(named, F.col("id") == F.col("_gone"), "left_anti"), notes | {RETURNED: folder})
 
