@@ -16,7 +16,7 @@ id mark words as hit but are not listed. Each row is judged by itself, so repeat
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -127,37 +127,45 @@ def find_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark: Da
     return _with_hits(spark, documents.select("doc_id", "text"), benchmark, ngram, set_bytes).drop("text")
 
 
-def _with_hits(spark: SparkSession, texts: DataFrame, benchmark: DataFrame, ngram: int, set_bytes: int) -> DataFrame:
-    """The rows of ``texts``, which has a column ``text``, with ``n_words``, ``hits`` and ``items`` added."""
+def _with_hits(spark: SparkSession, texts: DataFrame, benchmark: DataFrame, ngram: int, set_bytes: int,
+               use: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
+    """The rows of ``texts``, which has a column ``text``, with ``n_words``, ``hits`` and ``items`` added.
+
+    ``use``, if given, turns these rows into rows like those of ``texts``. All steps share one ``mapInArrow``, because every
+    further one in a task would keep a Python worker of its own, with that worker's memory.
+    """
     others = texts.columns
     found = texts.select("*", F.lit(0).cast("long").alias("n_words"),
                          F.array().cast("array<struct<start:long,end:long>>").alias("hits"),
                          F.array().cast("array<string>").alias("items"))
-    for grams in _parts(benchmark, ngram, set_bytes):
-        shared = spark.sparkContext.broadcast(grams)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
-                hit, items = _scan(words, shared.value)
-                before = batch.column("hits")
-                for i, runs in enumerate(before.to_pylist()) if len(before.flatten()) else ():
-                    for run in runs:
-                        hit[words.first[i] + run["start"]:words.first[i] + run["end"]] = True
-                for known, now in zip(batch.column("items").to_pylist(), items):
-                    now.update(known)
-                starts, ends = hit_runs(words, hit)
-                at = np.searchsorted(starts, words.first)
-                base = np.repeat(words.first[:-1], np.diff(at))
-                runs = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
-                named = [sorted(x for x in s if x is not None) for s in items]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in others), pa.array(words.counts.astype(np.int64)),
-                     lists(runs, np.diff(at)), pa.array(named, pa.list_(pa.string()))],
-                    [*others, "n_words", "hits", "items"])
-
-        found = found.mapInArrow(scan, found.schema)
-    return found
+    parts = [spark.sparkContext.broadcast(grams) for grams in _parts(benchmark, ngram, set_bytes)]
+
+    def scan(batches: Iterator[pa.RecordBatch], grams: BenchmarkGrams) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
+            hit, items = _scan(words, grams)
+            before = batch.column("hits")
+            for i, runs in enumerate(before.to_pylist()) if len(before.flatten()) else ():
+                for run in runs:
+                    hit[words.first[i] + run["start"]:words.first[i] + run["end"]] = True
+            for known, now in zip(batch.column("items").to_pylist(), items):
+                now.update(known)
+            starts, ends = hit_runs(words, hit)
+            at = np.searchsorted(starts, words.first)
+            base = np.repeat(words.first[:-1], np.diff(at))
+            runs = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
+            named = [sorted(x for x in s if x is not None) for s in items]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), pa.array(words.counts.astype(np.int64)),
+                 lists(runs, np.diff(at)), pa.array(named, pa.list_(pa.string()))],
+                [*others, "n_words", "hits", "items"])
+
+    def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            batches = scan(batches, part.value)
+        return use(batches) if use else batches
+
+    return found.mapInArrow(scan_all, texts.schema if use else found.schema)
 
 
 def hit_runs(words: Words, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +188,6 @@ def remove_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark:
     """
     columns = documents.columns
     rest = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in columns if c != "text")).alias("rest")
-    marked = _with_hits(spark, documents.select(rest, "text"), benchmark, ngram, set_bytes).drop("items")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -204,7 +211,7 @@ def remove_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark:
             new = pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, batch.column("text").type)], schema=batch.schema)
             yield new.filter(pa.array(keep))
 
-    left = marked.mapInArrow(cut, marked.select("rest", "text").schema)
+    left = _with_hits(spark, documents.select(rest, "text"), benchmark, ngram, set_bytes, cut)
     new = {"text": F.col("text")}
     if "n_chars" in columns:
         new["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)

@@ -84,10 +84,12 @@ def in_block_pairs(rows: DataFrame, key: str, blocks: str, member: str) -> DataF
 
     ``blocks`` says how many blocks a row's group is cut into by a hash of ``member``. The result has ``pair``, a long
     that names the group and its two blocks, and is dealt out and sorted by it. A group of one block stays as it is.
+    Comparing takes long for few bytes, so the number of partitions is fixed: otherwise small ones would be joined.
     """
     own = F.pmod(F.xxhash64(member), F.col(blocks))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks).cast("long") - 1)).alias("_other")
     paired = rows.withColumn("_own", own).select("*", other)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pair = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
     return (paired.withColumn("pair", pair).drop("_own", "_other", key, blocks)
-            .repartition("pair").sortWithinPartitions("pair"))
+            .repartition(partitions, "pair").sortWithinPartitions("pair"))

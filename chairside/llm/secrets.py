@@ -36,6 +36,8 @@ MIN_CHARACTERS = 5
 MASK = "[SECRET]"
 
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
+NAMES = ("passw", "secret", "token", "api")  # one of them begins every assignment
+SHORTEST = 20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{24,}")
@@ -52,13 +54,21 @@ def _looks_random(value: str) -> bool:
 def candidates(text: str) -> list[tuple[int, int, int, int, int, bool]]:
     """Spans in code points: start, rank of the kind, end, start of the secret value, hash of the value and whether the value can
     be a secret: it has at least ``MIN_CHARACTERS`` different characters and is no known placeholder."""
-    spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    lower = text.lower()
+    named = any(name in lower for name in NAMES)
+    spans = [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6] if named else []
+    if max(map(len, text.split()), default=0) < SHORTEST:  # all other kinds need a longer word; most texts have none
+        return _judged(text, spans)
     spans += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     covered = sorted((s[0], s[2]) for s in spans)
     starts, furthest = [a for a, _ in covered], [0, *accumulate((b for _, b in covered), max)]
     spans += [(m.start(), 3, m.end(), m.start()) for m in RANDOM.finditer(text)
               if _looks_random(m.group()) and furthest[bisect_left(starts, m.end())] <= m.start()]
+    return _judged(text, spans)
+
+
+def _judged(text: str, spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int, int, bool]]:
     digest = lambda s: int.from_bytes(hashlib.blake2b(text[s[3]:s[2]].encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
     secret = lambda value: len(set(value)) >= MIN_CHARACTERS and not PLACEHOLDER.fullmatch(value)
     return sorted((*s, digest(s), secret(text[s[3]:s[2]])) for s in spans)

@@ -106,6 +106,12 @@ def test_empty_tables(spark):
     assert find_benchmark_text(spark, documents(spark, ["a b"]), items).first()["hits"] == []
 
 
+def test_benchmark_text_is_found_and_cut_by_one_worker_per_task(spark, capsys):
+    benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
+    remove_benchmark_text(spark, documents(spark, ["a"]), benchmark, set_bytes=20).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_removal_does_not_depend_on_the_size_of_the_benchmark(spark):
     words = prose(31, 40).split()
     # Each item shares words with the next, so that a cut made too early would leave less than a window of it.
