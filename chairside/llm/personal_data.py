@@ -7,11 +7,11 @@ Everything runs as DataFrame expressions and Spark's own tree learner, inside th
 2. A second, far looser pattern proposes every longer group of digits, overlapping the first ones. Gradient-boosted trees judge
    them by format and context alone: digits, groups, separators, words in front. Numbers that the checks accepted are examples of
    personal data, and so is each accepted phone number as it is written within its country, without plus sign and country code. Other
-   candidates are counter-examples, unless a word like "call" stands before them: those may be real, so they teach nothing. At most
-   about ``TRAINING_ROWS`` candidates train the trees.
-3. One half of the sample trains, the other half sets the threshold: the lowest score from which on at least ``PRECISION`` of
-   the candidates are examples of personal data. Candidates above it are reported as ``number``. With no such score, or without
-   examples of both kinds, none are.
+   candidates are counter-examples, unless a word like "call" stands before them: those may be real, so they teach nothing. All
+   examples train the trees. Equal ones are counted and weigh as much, so the trees see few rows however many texts there are.
+3. All candidates are dealt into two halves, and each half is scored by trees that learned from the other. The scores of all
+   examples set the threshold: the lowest one from which on at least ``PRECISION`` of them are personal data. Candidates above it are
+   reported as ``number``. With no such score, or without examples of both kinds in each half, none are.
 
 Long runs of repeated groups would exhaust the pattern matcher's stack. So a first step marks single separators
 between digits and dots inside host names with unused characters, which leaves positions as they are.
@@ -21,6 +21,7 @@ Null texts are empty. Each row is judged by itself; repeated rows get equal resu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
@@ -33,7 +34,6 @@ from chairside.llm.storage import written
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number")
-TRAINING_ROWS = 10_000
 PRECISION = 0.98
 _GAP, _DOT, _OTHER = "\uFDD0", "\uFDD1", "\uFDD2"  # code points that Unicode keeps out of texts; texts that hold them all the same get the last
 _CHUNK = 32
@@ -136,26 +136,24 @@ def _selected(scanned: DataFrame) -> DataFrame | None:
     overlaps = F.exists("checked", lambda s: (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
     rows = rows.select("row_key", "c.*", overlaps.alias("accepted"))
 
-    def judged(some: DataFrame, label: Column) -> DataFrame:
-        features = _features(F.col("value"), F.col("before"), F.col("after"))
-        return VectorAssembler(inputCols=list(features), outputCol="features").transform(
-            some.select("row_key", "start", "end", label.cast("int").alias("label"), *(f.cast("double").alias(n) for n, f in features.items())))
+    features = {n: f.cast("double").alias(n) for n, f in _features(F.col("value"), F.col("before"), F.col("after")).items()}
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform
 
     at_home = rows.where(F.col("accepted") & F.col("value").startswith("+")).withColumn("value", F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]*(?=.{6})", ""))
-    examples = judged(rows.where(F.col("accepted") | ~F.col("before").rlike(_CONTEXT)).union(at_home), F.col("accepted"))
-    kinds = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if len(kinds) < 2:
+    examples = rows.where(F.col("accepted") | ~F.col("before").rlike(_CONTEXT)).union(at_home)
+    half = F.pmod(F.xxhash64("row_key", "start"), F.lit(2)).alias("half")
+    examples = written(assembled(examples.select(F.col("accepted").cast("int").alias("label"), half, *features.values())
+                                 .groupBy("label", "half", *features).agg(F.count("*").cast("double").alias("weight"))), "examples")
+    kinds = examples.groupBy("label", "half").count().collect()
+    if len(kinds) < 4:
         return None
-    draw = F.pmod(F.xxhash64("row_key", "start"), F.lit(1 << 20)) / (1 << 20)
-    share = min(1.0, TRAINING_ROWS / sum(kinds.values()))
-    sample = written(examples.select("features", "label", draw.alias("draw")).where(F.col("draw") < share), "candidates")
-    train, held_out = sample.where(F.col("draw") < share / 2), sample.where(F.col("draw") >= share / 2)
-    if train.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, labelCol="label").fit(train.coalesce(1))
+    bins = max(32, math.isqrt(sum(r["count"] for r in kinds)) + 1)  # with fewer, Spark looks for splits in a part of the rows
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, labelCol="label", weightCol="weight", maxBins=bins)
+    models = [trees.fit(examples.where(F.col("half") == k).coalesce(1).sortWithinPartitions("label", *features)) for k in (0, 1)]
+    scored = lambda some: models[1].transform(some.where("half = 0")).union(models[0].transform(some.where("half = 1")))
     score = F.floor(vector_to_array("probability")[1] * 100)
-    steps = sorted(((r["step"], r["n"], r["good"]) for r in model.transform(held_out).groupBy(score.alias("step")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("good")).collect()), reverse=True)
+    steps = sorted(((r["step"], r["n"], r["good"]) for r in scored(examples).groupBy(score.alias("step")).agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("good")).collect()), reverse=True)
     threshold, n, good = None, 0, 0
     for step, more, more_good in steps:
         n, good = n + more, good + more_good
@@ -163,7 +161,7 @@ def _selected(scanned: DataFrame) -> DataFrame | None:
             threshold = step
     if threshold is None:
         return None
-    return model.transform(judged(rows.where("NOT accepted"), F.lit(0))).where(score >= threshold).select("row_key", "start", "end")
+    return scored(assembled(rows.where("NOT accepted").select("row_key", "start", "end", half, *features.values()))).where(score >= threshold).select("row_key", "start", "end")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
