@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,7 +73,7 @@ def restore(spark: SparkSession, root: str, ts: str, damaged: dict[str, DataFram
     """
     reports = []
     for name, df in damaged.items():
-        table = publish(restored(spark, root, ts, name), f"{out_dir}/{name}")
-        rows = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
-        reports.append(rows.join(difference(table, df), how="inner"))  # one row each
+        seen = Observation()  # counted while the table is written
+        table = publish(restored(spark, root, ts, name).observe(seen, F.count("*").alias("rows")), f"{out_dir}/{name}")
+        reports.append(difference(table, df).select(F.lit(name).alias("table_name"), F.lit(seen.get["rows"]).cast("long").alias("rows"), "missing", "added"))
     return reduce(DataFrame.union, reports)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.sources.versions import back_up, difference, restored
+from chairside.sources.versions import back_up, difference, restore, restored
 
 
 def test_a_second_backup_copies_only_changes_and_both_restore(spark, scratch):
@@ -23,3 +23,14 @@ def test_a_second_backup_copies_only_changes_and_both_restore(spark, scratch):
         back_up({"t": first}, scratch, "2")
     with pytest.raises(ValueError):
         restored(spark, scratch, "9", "t")
+
+
+def test_restoring_reports_losses_and_reads_each_table_once_to_compare(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")] * 3 + [(2, None), (None, None), (None, None), (4, "")], "id long, a string")
+    none = spark.createDataFrame([], "key string")
+    back_up({"t": rows, "same": rows, "none": none}, f"{scratch}/backups", "1")
+    damaged = spark.createDataFrame([(1, "a"), (2, "b"), (None, None), (4, "")], "id long, a string")
+    report = restore(spark, f"{scratch}/backups", "1", {"t": damaged, "same": rows, "none": none}, f"{scratch}/restored")
+    assert report._jdf.queryExecution().analyzed().toString().count("parquet") == 3  # the three restored tables
+    assert sorted(map(tuple, report.collect())) == [("none", 0, 0, 0), ("same", 7, 0, 0), ("t", 7, 4, 1)]
+    assert tuple(difference(spark.read.parquet(f"{scratch}/restored/t"), rows).first()) == (0, 0)
