account_statements: shuffle the entries once for lines and day sums

Symptom: The job shuffled 208 MB for 0.04 GB of tables.
Evidence: Entries were joined and shuffled by patient and day twice (59 and 42 MB), because the lines and the sums of their days kept different columns. Amount and date also travelled in two forms each.
Fix: Entries are dealt out by patient and day with only the columns that both uses need; the signed amount and the date are formed from them afterwards. A patient with very many entries is still spread over the days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 645 s, shuffle 2.06 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.32 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2503 -> 2160 s, shuffle 13.08 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 805 -> 1107 MB; with hot keys, at 1 GB of input CPU 710 -> 638 s, shuffle 1.93 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -28,11 +28,12 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_owner").alias("patient_id"), F.lit("payment").alias("kind"), F.col("id").alias("ref_id"),
         F.coalesce(strict_day(F.col("payment_date")), F.to_date("created_at")).alias("entry_date"), "amount")
     exact = F.coalesce(F.col("amount").try_cast("decimal(38,10)"), F.lit(0))
-    entries = charges.unionByName(payments).withColumns({
-        "_day": F.coalesce(F.unix_date("entry_date"), F.lit(-2**31)),  # entries without any date come first
-        "_signed": F.when(F.col("kind") == "charge", exact).otherwise(-exact)})
+    undated = F.lit(-2**31)  # entries without any date come first
+    entries = charges.unionByName(payments).withColumn("_day", F.coalesce(F.unix_date("entry_date"), undated)).drop("entry_date")
+    # The lines and the sums of their days need the same columns from here on, so both read this one shuffle.
+    entries = entries.repartition("patient_id", "_day").withColumn("_signed", F.when(F.col("kind") == "charge", exact).otherwise(-exact))
     lines = running_lines(entries, "patient_id", "_day", [F.col("kind"), F.col("ref_id")], "_signed", "line_no", "_balance")
-    return lines.select("patient_id", "line_no", "kind", "ref_id", "entry_date", "amount",
+    return lines.select("patient_id", "line_no", "kind", "ref_id", F.date_from_unix_date(F.nullif("_day", undated)).alias("entry_date"), "amount",
                         F.round("_balance", 2).cast("double").alias("balance"))
 
 
