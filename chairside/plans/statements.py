account_statements: shuffle the date of a payment, not the texts it is read from

Symptom: Joining payments to their plans shuffled 37 MB, of which much was the typed payment date and the time of entry.
Evidence: Both columns went through the join and were reduced to one date only after it.
Fix: The entry date is formed before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 645 s, shuffle 2.06 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.32 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2503 -> 2160 s, shuffle 13.08 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 805 -> 1107 MB; with hot keys, at 1 GB of input CPU 710 -> 638 s, shuffle 1.93 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -24,9 +24,10 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = plans.select("patient_id", F.lit("charge").alias("kind"), F.col("id").alias("ref_id"),
                            F.to_date("created_at").alias("entry_date"), F.col("total_cost").alias("amount"))
     owners = plans.select(F.col("id").alias("_plan"), F.col("patient_id").alias("_owner"))
-    payments = t.payments.join(owners, F.col("treatment_plan_id") == F.col("_plan")).select(
-        F.col("_owner").alias("patient_id"), F.lit("payment").alias("kind"), F.col("id").alias("ref_id"),
-        F.coalesce(strict_day(F.col("payment_date")), F.to_date("created_at")).alias("entry_date"), "amount")
+    credited = t.payments.select("treatment_plan_id", F.col("id").alias("ref_id"),  # a date is shorter than what it is read from
+                                 F.coalesce(strict_day(F.col("payment_date")), F.to_date("created_at")).alias("entry_date"), "amount")
+    payments = credited.join(owners, F.col("treatment_plan_id") == F.col("_plan")).select(
+        F.col("_owner").alias("patient_id"), F.lit("payment").alias("kind"), "ref_id", "entry_date", "amount")
     exact = F.coalesce(F.col("amount").try_cast("decimal(38,10)"), F.lit(0))
     undated = F.lit(-2**31)  # entries without any date come first
     entries = charges.unionByName(payments).withColumn("_day", F.coalesce(F.unix_date("entry_date"), undated)).drop("entry_date")
