op12_spelling_variants: look up only words that share a place with another

Symptom: Words went through a sort, a shuffle and Python to be compared with nothing.
Evidence: Of 1,645,518 filed words of 0.10 GB of documents, 214,720 stood alone in their place and were passed over only in the Python worker.
Fix: Places with a single word are dropped by the join that already reads each place's size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 765 -> 873 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.70 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 134 -> 122 MB; at 6 GB of input CPU 5620 -> 4298 s, shuffle 3.29 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 106 -> 100 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 0.6 GB of input CPU 530 -> 415 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -141,21 +141,24 @@ def _filed(words: DataFrame, least_letters: int) -> DataFrame:
     return words.select("word", "n", F.explode(F.array(*places)).alias("p")).select("word", "n", "p.*").where(F.col("letters") >= least_letters)
 
 
-def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
-    """For each of the distinct ``words`` (``word``, ``n``) with a near word: ``word``, ``n_near`` and ``nearest``, the near word of largest ``n``
-    (the first in code-point order of equals) as a struct of ``n`` and ``word``."""
+def _dealt(words: DataFrame, least_letters: int) -> DataFrame:
+    """The filed words that share their place with another one, dealt out and sorted by ``group``. A large group is cut into blocks, and each
+    block is looked up in each."""
     filed, place = _filed(words, least_letters), ["letters", "around"]
-    # A large group is cut into blocks, and each block is looked up in each.
-    large = filed.groupBy(*place).count().where(F.col("count") > BLOCK_WORDS).select(*place, F.ceil(F.col("count") / BLOCK_WORDS).alias("blocks"))
+    shared = filed.groupBy(*place).count().where("count > 1").select(*place, F.ceil(F.col("count") / BLOCK_WORDS).alias("blocks"))
     own, all_blocks = F.pmod(F.xxhash64("word"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     role = lambda index, asked: F.struct(index.alias("index"), asked.alias("asked"), (index == F.col("own")).alias("indexed"), (asked == F.col("own")).alias("looked_up"))
     roles = F.array_union(F.transform(all_blocks, lambda b: role(b, F.col("own"))), F.transform(all_blocks, lambda b: role(F.col("own"), b)))
-    dealt = (filed.join(large, place, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).withColumn("own", own)
+    dealt = (filed.join(shared, place).withColumn("own", own)
              .select("word", "n", "letters", "stop", "around", F.explode(roles).alias("r")).select("word", "n", "letters", "stop", "around", "r.*"))
     group = ["letters", "around", "index", "asked"]
-    dealt = (dealt.repartition(*group).sortWithinPartitions(*group)
-             .select("word", "n", "stop", "letters", "indexed", "looked_up", F.xxhash64(*group).alias("group")))
+    return (dealt.repartition(*group).sortWithinPartitions(*group)
+            .select("word", "n", "stop", "letters", "indexed", "looked_up", F.xxhash64(*group).alias("group")))
+
 
+def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
+    """For each of the distinct ``words`` (``word``, ``n``) with a near word: ``word``, ``n_near`` and ``nearest``, the near word of largest ``n``
+    (the first in code-point order of equals) as a struct of ``n`` and ``word``."""
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for group in groups(batches, "group"):
@@ -169,7 +172,7 @@ def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
         if held:
             yield _looked_up(pa.concat_tables(held))
 
-    found = dealt.mapInArrow(look_up, "word string, n_near long, near_n long, near_word string")
+    found = _dealt(words, least_letters).mapInArrow(look_up, "word string, n_near long, near_n long, near_word string")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near_word").alias("word"))).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
         "word", "n_near", F.struct((-F.col("best.n")).alias("n"), "best.word").alias("nearest"))

@@ -52,6 +52,12 @@ def test_variants_equal_comparing_all_pairs(spark, monkeypatch, block):
         assert got == sorted(brute(texts, letters, least))
 
 
+def test_only_words_that_share_a_place_are_looked_up(spark):
+    words = spark.createDataFrame([("chains", 5), ("chainz", 3), ("window", 9), ("mirrors", 2)], "word string, n long")
+    assert {r.word for r in spelling._dealt(words, 5).collect()} == {"chains", "chainz"}
+    assert sorted((r.word, r.n_near, *r.nearest) for r in spelling.near_words(words).collect()) == [("chains", 1, 3, "chainz"), ("chainz", 1, 5, "chains")]
+
+
 def test_long_texts_are_cut_between_words(monkeypatch):
     monkeypatch.setattr(spelling, "_PIECE", 3)
     assert list(spelling.pieces("abcdef gh ijk lmn")) == ["abcdef", " gh", " ijk", " lmn"]
