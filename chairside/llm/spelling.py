op12_spelling_variants: file words with one small expression

Symptom: Filing 282,392 words under their parts took 24 CPU seconds.
Evidence: In the event log of the near-word search the two filing stages took 12.9 and 10.4 of 43.6 CPU seconds. The six places of a word were six copies of the same expressions in one row, which points to a generated method too large for the JVM to compile.
Fix: A row is made for each part first, and its place is then formed by one expression.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 765 -> 873 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.70 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 134 -> 122 MB; at 6 GB of input CPU 5620 -> 4298 s, shuffle 3.29 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 106 -> 100 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 0.6 GB of input CPU 530 -> 415 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -130,15 +130,15 @@ def _filed(words: DataFrame, least_letters: int) -> DataFrame:
 
     ``letters`` is the length of the shorter word and ``stop`` the end of the part in it, 0 for the last part.
     """
-    size = F.length("word")
-    places = []
-    for shorter in (size, size - 1):
-        for j in range(PIECES):
-            start, stop = (F.floor(shorter * k / PIECES).cast("int") for k in (j, j + 1))
-            letters = F.when(start < stop, shorter).alias("letters")  # a part without letters adds nothing
-            places.append(F.struct(letters, (stop if j < PIECES - 1 else F.lit(0)).alias("stop"), F.concat_ws(
-                "/", F.lit(j), F.substring("word", F.lit(1), start), F.substring("word", size - shorter + stop + 1, shorter - stop)).alias("around")))
-    return words.select("word", "n", F.explode(F.array(*places)).alias("p")).select("word", "n", "p.*").where(F.col("letters") >= least_letters)
+    # Rows are multiplied first: one expression for all parts stays small enough for the JVM to compile.
+    cuts = F.array(*(F.struct(F.lit(less).alias("less"), F.lit(j).alias("j")) for less in (0, 1) for j in range(PIECES)))
+    less, j = F.col("less"), F.col("j")
+    shorter = F.length("word") - less
+    start, stop = (F.floor(shorter * k / PIECES).cast("int") for k in (j, j + 1))
+    around = F.concat_ws("/", j.cast("string"), F.substring("word", F.lit(1), start), F.substring("word", less + stop + 1, shorter - stop))
+    return (words.select("word", "n", F.explode(cuts).alias("cut")).select("word", "n", "cut.*")
+            .where((shorter >= least_letters) & (start < stop))  # a part without letters adds nothing
+            .select("word", "n", shorter.alias("letters"), F.when(j < PIECES - 1, stop).otherwise(0).alias("stop"), around.alias("around")))
 
 
 def _dealt(words: DataFrame, least_letters: int) -> DataFrame:

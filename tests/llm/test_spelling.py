@@ -52,6 +52,13 @@ def test_variants_equal_comparing_all_pairs(spark, monkeypatch, block):
         assert got == sorted(brute(texts, letters, least))
 
 
+def test_words_are_filed_by_what_surrounds_each_part(spark):
+    filed = spelling._filed(spark.createDataFrame([("Überal", 4), ("ab", 1)], "word string, n long"), 5)
+    assert sorted((r.letters, r.stop, r.around) for r in filed.collect()) == [
+        (5, 0, "2/Übe/"), (5, 1, "0//eral"), (5, 3, "1/Ü/al"), (6, 0, "2/Über/"), (6, 2, "0//eral"), (6, 4, "1/Üb/al")]
+    assert filed._jdf.queryExecution().optimizedPlan().toString().count("concat_ws") == 1  # not once for each part
+
+
 def test_only_words_that_share_a_place_are_looked_up(spark):
     words = spark.createDataFrame([("chains", 5), ("chainz", 3), ("window", 9), ("mirrors", 2)], "word string, n long")
     assert {r.word for r in spelling._dealt(words, 5).collect()} == {"chains", "chainz"}
